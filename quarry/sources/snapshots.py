@@ -1,0 +1,50 @@
+"""Snapshot tables: every write adds a numbered snapshot; readers take the latest.
+
+A merge reads snapshot n and appends snapshot n + 1 beside it, so a job never
+overwrites the files it is reading and a failed merge leaves the previous
+snapshot intact.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+SNAPSHOT_COL = "snapshot"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> int | None:
+    fs, jpath = _fs(spark, root)
+    if not fs.exists(jpath):
+        return None
+    ids = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(SNAPSHOT_COL + "="):
+            tail = name.split("=", 1)[1]
+            if tail.isdigit() and fs.exists(jvm_path(spark, f"{root.rstrip('/')}/{name}/_SUCCESS")):
+                ids.append(int(tail))
+    return max(ids) if ids else None
+
+
+def jvm_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def read_snapshot(spark: SparkSession, root: str, schema, snapshot: int | None = None) -> DataFrame | None:
+    snap = latest_snapshot(spark, root) if snapshot is None else snapshot
+    if snap is None:
+        return None
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{SNAPSHOT_COL}={snap}")
+
+
+def write_snapshot(df: DataFrame, root: str, snapshot: int) -> str:
+    path = f"{root.rstrip('/')}/{SNAPSHOT_COL}={snapshot}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
