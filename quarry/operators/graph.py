@@ -77,8 +77,8 @@ def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-14,
     shared_dir(spark)
     nodes = (weights.select(F.col("src").alias("node")).unionByName(weights.select(F.col("dst").alias("node")))
              .distinct().checkpoint())
-    out_w = weights.groupBy("src").agg(F.sum("w").alias("W"))
-    norm = (weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("W")).alias("p"))
+    out_w = weights.groupBy("src").agg(F.sum("w").alias("w_out"))
+    norm = (weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p"))
             .checkpoint())
 
     def step(y: DataFrame) -> DataFrame:
