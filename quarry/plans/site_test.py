@@ -271,22 +271,29 @@ def segment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 LIFTS = (0.01, 0.02, 0.05, 0.10)
 
 
+def sample_sizes(values: DataFrame, lifts=LIFTS, alpha_z: float = Z_975, power_z: float = Z_80) -> DataFrame:
+    """Users per arm to detect each relative lift of each metric.
+
+    ``values`` holds (metric, value) of control units; per metric
+    n = ceil(2 (z_alpha + z_power)^2 var / (lift * mean)^2), NULL when the mean
+    is 0 or there are fewer than two units.
+    """
+    m = values.groupBy("metric").agg(F.count("value").alias("n"), F.avg("value").alias("control_mean"),
+                                     F.var_samp("value").alias("control_var"))
+    k = 2 * (alpha_z + power_z) ** 2
+    rows = m.select("*", F.explode(F.array(*[F.lit(float(x)) for x in lifts])).alias("lift"))
+    size = F.when((F.col("n") >= 2) & (F.col("control_mean") != 0),
+                  F.ceil(F.lit(k) * F.col("control_var") / (F.col("lift") * F.col("control_mean")) ** 2))
+    return rows.select("metric", "lift", "control_mean", "control_var", size.cast("bigint").alias("users_per_arm"))
+
+
 def required_sample_size(spark: SparkSession, data_dir: str, lifts=LIFTS) -> DataFrame:
     ctl = _units(spark, data_dir).where(F.col("variant") == CONTROL)
-    conv = F.when(F.col("converted"), 1.0).otherwise(0.0)
-    m = ctl.agg(F.count(F.lit(1)).alias("n"), F.avg(conv).alias("cm"), F.var_samp(conv).alias("cv"),
-                F.avg(F.col("revenue").cast("double")).alias("rm"),
-                F.var_samp(F.col("revenue").cast("double")).alias("rv"))
-    rows = m.select("n", F.explode(F.array(
-        F.struct(F.lit("conversion").alias("metric"), F.col("cm").alias("mean"), F.col("cv").alias("var")),
-        F.struct(F.lit("revenue").alias("metric"), F.col("rm").alias("mean"), F.col("rv").alias("var")))).alias("s"),
-        F.explode(F.array(*[F.lit(x) for x in lifts])).alias("lift"))
-    k = 2 * (Z_975 + Z_80) ** 2
-    size = F.when((F.col("n") >= 2) & (F.col("s.mean") != 0),
-                  F.ceil(F.lit(k) * F.col("s.var") / (F.col("lift") * F.col("s.mean")) ** 2))
-    return rows.select(F.col("s.metric").alias("metric"), F.col("lift").cast("double"),
-                       F.col("s.mean").alias("control_mean"), F.col("s.var").alias("control_var"),
-                       size.cast("bigint").alias("users_per_arm"))
+    values = ctl.select(F.explode(F.array(
+        F.struct(F.lit("conversion").alias("metric"),
+                 F.when(F.col("converted"), 1.0).otherwise(0.0).alias("value")),
+        F.struct(F.lit("revenue").alias("metric"), F.col("revenue").cast("double").alias("value")))).alias("s"))
+    return sample_sizes(values.select("s.metric", "s.value"), lifts)
 
 
 FUNNEL = ("page_view", "add_to_cart", "purchase")
