@@ -1,7 +1,7 @@
 """Iterative graph algorithms on edge DataFrames.
 
 Each round is an ordinary join and aggregate over the edge list.  Rounds are
-cut off from their lineage with ``DataFrame.checkpoint()`` (the session's
+cut off from their lineage with a checkpoint (``quarry.session.materialize``, the session's
 shared checkpoint folder), so a lost executor recomputes one round, not the
 whole history, and plans stay small.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import shared_dir
+from quarry.session import materialize, shared_dir
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -32,8 +32,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(kept).distinct()
 
 
-def _same(x: DataFrame, y: DataFrame) -> bool:
-    return x.exceptAll(y).isEmpty() and y.exceptAll(x).isEmpty()
+def _is_forest_of_stars(edges: DataFrame) -> bool:
+    """True when every edge points at a node with no edge of its own.
+
+    Large-star and small-star keep connectivity and always point an edge at
+    the smaller node, so at that point each star is one whole component and
+    its centre is the component's smallest node.
+    """
+    return edges.join(edges.select(F.col("a").alias("b")).distinct(), "b", "left_semi").isEmpty()
 
 
 def connected_components(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -45,15 +51,12 @@ def connected_components(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
     into one task.
     """
     shared_dir(pairs.sparkSession)
-    edges = (pairs.where(F.col("a") != F.col("b"))
-             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-             .checkpoint())
+    edges = materialize(pairs.where(F.col("a") != F.col("b"))
+                        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(edges)).checkpoint()
-        if _same(edges, nxt):
-            edges = nxt
+        if _is_forest_of_stars(edges):
             break
-        edges = nxt
+        edges = materialize(_small_star(_large_star(edges)))
     # At the fixed point every edge points from a node to its component's root.
     roots = edges.select(F.col("b").alias("node")).distinct().join(
         edges.select(F.col("a").alias("node")), "node", "left_anti")
@@ -61,7 +64,7 @@ def connected_components(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
         roots.select("node", F.col("node").alias("component")))
 
 
-def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-14,
+def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-13,
              block: int = 10, max_blocks: int = 100) -> DataFrame:
     """(node, rank) solving the weighted PageRank equations.
 
@@ -75,11 +78,10 @@ def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-14,
     """
     spark = weights.sparkSession
     shared_dir(spark)
-    nodes = (weights.select(F.col("src").alias("node")).unionByName(weights.select(F.col("dst").alias("node")))
-             .distinct().checkpoint())
+    nodes = materialize(weights.select(F.col("src").alias("node"))
+                        .unionByName(weights.select(F.col("dst").alias("node"))).distinct())
     out_w = weights.groupBy("src").agg(F.sum("w").alias("w_out"))
-    norm = (weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p"))
-            .checkpoint())
+    norm = materialize(weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")))
 
     def step(y: DataFrame) -> DataFrame:
         contrib = (norm.join(y.withColumnRenamed("node", "src"), "src")
@@ -87,13 +89,13 @@ def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-14,
         return nodes.join(contrib, "node", "left").select(
             "node", (F.lit(1.0) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("y"))
 
-    y = nodes.select("node", F.lit(1.0).alias("y")).checkpoint()
+    y = materialize(nodes.select("node", F.lit(1.0).alias("y")))
     for _ in range(max_blocks):
         prev = y
         nxt = prev
         for _ in range(block):
             nxt = step(nxt)
-        y = nxt.checkpoint()
+        y = materialize(nxt)
         change = (y.join(prev.withColumnRenamed("y", "old"), "node")
                   .agg(F.sum(F.abs(F.col("y") - F.col("old"))) / F.sum("y")).first()[0])
         if change is not None and change < tol:

@@ -14,6 +14,7 @@ from quarry.functions.stats import safe_div
 from quarry.operators.hypothesis import CONTROL, TREATMENT, rank_sum, welch_test
 from quarry.plans.inputs import app_user_dim, load, valid_feed
 from quarry.plans.site_test import _bootstrap_summary, poisson_bootstrap
+from quarry.session import materialize, shared_dir
 
 GROUPS = {1: CONTROL, 2: TREATMENT}
 
@@ -72,7 +73,9 @@ def linearized_likes_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_ctr_bootstrap(spark: SparkSession, data_dir: str, reps: int = 1000, salt: str = "boot") -> DataFrame:
-    units = feed_units(spark, data_dir)
+    # The units feed three aggregates; materialise them once in the shared folder.
+    shared_dir(spark)
+    units = materialize(feed_units(spark, data_dir))
     per_rep = poisson_bootstrap(units, F.col("likes"), salt, reps, ratio_den=F.col("views"))
     observed = _global_ctr(units, TREATMENT) - _global_ctr(units, CONTROL)
     return _bootstrap_summary(per_rep, observed)

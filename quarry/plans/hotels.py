@@ -144,28 +144,41 @@ def _render(col, dtype: str):
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, NULLs, distinct values, min and max of every raw column, in one
-    pass over the table."""
+    """Rows, NULLs, distinct values, min and max of every raw column.
+
+    Counts, minima and maxima come from one plain aggregate in each column's
+    own type.  Distinct values come from stacking (position, value as text)
+    and counting distinct pairs, which avoids one expansion of the table per
+    column; text is exact for these types (integers, decimals with a fixed
+    scale, dates, timestamps to the microsecond, booleans, strings).
+    """
     raw = load(spark, data_dir, "hotel_bookings")
     fields = raw.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = F.col(f.name)
-        aggs += [F.count(c).alias(f"_n{i}"), F.countDistinct(c).alias(f"_d{i}"),
-                 F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
+        aggs += [F.count(c).alias(f"_n{i}"), F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
     one = raw.agg(*aggs)
     structs = []
     for i, f in enumerate(fields):
         kind = f.dataType.typeName()
         structs.append(F.struct(
             F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
-            (F.col("_rows") - F.col(f"_n{i}")).alias("nulls"), F.col(f"_d{i}").alias("distinct_values"),
+            (F.col("_rows") - F.col(f"_n{i}")).alias("nulls"),
             _render(F.col(f"_lo{i}"), kind).alias("min_value"), _render(F.col(f"_hi{i}"), kind).alias("max_value")))
-    return one.select("_rows", F.explode(F.array(*structs)).alias("s")).select(
-        F.col("s.column_name").alias("column_name"), F.col("s.position").cast("int").alias("position"),
-        F.col("_rows").alias("rows"), F.col("s.nulls").cast("bigint").alias("nulls"),
-        F.col("s.distinct_values").cast("bigint").alias("distinct_values"),
-        F.col("s.min_value").alias("min_value"), F.col("s.max_value").alias("max_value"))
+    plain = one.select("_rows", F.explode(F.array(*structs)).alias("s")).select("_rows", "s.*")
+    stacked = raw.select(F.explode(F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.col(f.name).cast("string").alias("v"))
+        for i, f in enumerate(fields)])).alias("s")).select("s.position", "s.v")
+    distinct = (stacked.where(F.col("v").isNotNull()).distinct()
+                .groupBy("position").agg(F.count(F.lit(1)).alias("distinct_values")))
+    # Both sides hold one row per column of the table.
+    out = plain.join(distinct, "position", "left")
+    return out.select(
+        "column_name", F.col("position").cast("int").alias("position"), F.col("_rows").alias("rows"),
+        F.col("nulls").cast("bigint").alias("nulls"),
+        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+        "min_value", "max_value")
 
 
 BOOKING_COLUMNS = [f.name for f in HOTEL_BOOKINGS.fields]

@@ -13,6 +13,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 from quarry.functions.timecols import utc_date
 from quarry.plans.inputs import current_bookings, line_revenue, load, shop_lines, valid_feed
 
@@ -91,7 +93,7 @@ def post_recommendations(spark: SparkSession, data_dir: str, k: int = 10, like_w
              .agg((F.count_if(F.col("action") == "view") + F.lit(like_weight) * F.count_if(F.col("action") == "like"))
                   .cast("float").alias("strength")))
     # ALS factors are keyed by 32-bit ids; a larger id fails the fit loudly.
-    inter = inter.checkpoint()
+    inter = materialize(inter)
     als = ALS(userCol="user_id", itemCol="post_id", ratingCol="strength", implicitPrefs=True, rank=16, maxIter=10,
               regParam=0.05, alpha=1.0, seed=seed, coldStartStrategy="drop", nonnegative=True)
     model = als.fit(inter)
@@ -108,7 +110,7 @@ def post_recommendations(spark: SparkSession, data_dir: str, k: int = 10, like_w
                 .select("user_id", F.col("r.post_id").alias("post_id"), F.col("r.rating").alias("score"))
                 .join(seen, ["user_id", "post_id"], "left_anti"))
         w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("post_id").asc())
-        top = recs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).checkpoint()
+        top = materialize(recs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
         got = top.groupBy("user_id").agg(F.count(F.lit(1)).alias("_got"))
         status = pending.join(seen_n, "user_id", "left").join(got, "user_id", "left").select(
             "user_id", (F.coalesce("_got", F.lit(0)) >= F.least(F.lit(k), F.lit(n_items) - F.coalesce("_seen", F.lit(0))))
@@ -117,7 +119,7 @@ def post_recommendations(spark: SparkSession, data_dir: str, k: int = 10, like_w
         found.append(top.join(done, "user_id", "left_semi"))
         if asked >= n_items:
             break
-        pending = status.where(~F.col("_done")).select("user_id").checkpoint()
+        pending = materialize(status.where(~F.col("_done")).select("user_id"))
         if pending.isEmpty():
             break
         want *= 4

@@ -9,7 +9,7 @@ from quarry.functions.stats import safe_div
 from quarry.functions.timecols import month_start, months_between_starts, utc_date
 from quarry.operators.prefix import prefix_sums
 from quarry.plans.inputs import line_revenue, load, shop_lines
-from quarry.session import shared_dir
+from quarry.session import materialize, shared_dir
 from quarry.sources.sinks import output_dir, write_table
 
 AS_OF = "2026-04-30"
@@ -100,7 +100,7 @@ def rfm_segments(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Data
         F.max("order_date").alias("last_order_date"), F.countDistinct("order_id").alias("orders"),
         F.sum("revenue").cast("decimal(38,4)").alias("revenue"))
     # Three ranked passes read this table: materialise it once in the shared folder.
-    cust = cust.checkpoint()
+    cust = materialize(cust)
     total = cust.agg(F.count(F.lit(1))).scalar()
     out = _score(cust, "last_order_date", total, "r_score")
     out = _score(out, "orders", total, "f_score")

@@ -47,3 +47,20 @@ def shared_dir(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base + "/checkpoints")
     return base
+
+
+def materialize(df):
+    """Checkpoint ``df`` into the shared folder, computing it once.
+
+    A reliable checkpoint writes the data by running the plan a second time
+    unless it is persisted, so the rows are persisted for the duration of the
+    checkpoint and released afterwards.  The returned DataFrame reads the
+    checkpoint files and has no lineage behind it.
+    """
+    from pyspark import StorageLevel
+    shared_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

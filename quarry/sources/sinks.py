@@ -29,6 +29,11 @@ def output_dir(spark: SparkSession, job: str, data_dir: str | None = None) -> st
 
 def write_table(df: DataFrame, path: str, partition_by: tuple | list = (),
                 replace: str = "all", fmt: str = "parquet") -> str:
+    if partition_by:
+        # Rebalance: adaptive execution sizes the write tasks per partition
+        # value, splitting a large day and merging small ones, so each
+        # partition folder gets a few right-sized files.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
