@@ -18,16 +18,19 @@ from quarry.sources.sinks import output_dir
 from quarry.sources.snapshots import latest_snapshot, read_snapshot, write_snapshot
 
 
-def _current(spark, data_dir) -> DataFrame:
-    return current_bookings(load(spark, data_dir, "hotel_bookings"))
+_NIGHTS = ["stays_in_weekend_nights", "stays_in_week_nights"]
 
 
-def _stays(spark, data_dir) -> DataFrame:
-    return _current(spark, data_dir).where(~F.col("is_canceled"))
+def _current(spark, data_dir, *columns: str) -> DataFrame:
+    return current_bookings(load(spark, data_dir, "hotel_bookings"), ["is_canceled", *columns])
+
+
+def _stays(spark, data_dir, *columns: str) -> DataFrame:
+    return _current(spark, data_dir, *columns).where(~F.col("is_canceled"))
 
 
 def booking_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = _current(spark, data_dir).withColumn("_nights", nights())
+    cur = _current(spark, data_dir, "hotel_id", "arrival_date", "adr", *_NIGHTS).withColumn("_nights", nights())
     stay = ~F.col("is_canceled")
     out = (cur.groupBy("hotel_id", F.trunc("arrival_date", "month").alias("arrival_month"))
            .agg(F.count(F.lit(1)).alias("bookings"), F.count_if(F.col("is_canceled")).alias("canceled"),
@@ -46,14 +49,14 @@ def _lead_band(lead):
 
 
 def cancellation_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = _current(spark, data_dir).where(F.col("lead_time").isNotNull())
+    cur = _current(spark, data_dir, "hotel_id", "lead_time").where(F.col("lead_time").isNotNull())
     return (cur.groupBy("hotel_id", _lead_band(F.col("lead_time")).alias("lead_band"))
             .agg(F.count(F.lit(1)).alias("bookings"), F.count_if(F.col("is_canceled")).alias("canceled"))
             .withColumn("cancel_rate", safe_div("canceled", "bookings")))
 
 
 def booking_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    stays = _stays(spark, data_dir)
+    stays = _stays(spark, data_dir, "hotel_id", "arrival_date")
     months = list(range(1, 13))
     pivot = (stays.withColumn("_m", F.month("arrival_date"))
              .groupBy("hotel_id", F.year("arrival_date").alias("arrival_year")).pivot("_m", months).count())
@@ -66,7 +69,7 @@ def booking_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rooms taken per hotel and night: each stay fans out to its nights and
     is counted straight away, map-side."""
-    stays = _stays(spark, data_dir).withColumn("_n", nights()).where(F.col("_n") > 0)
+    stays = _stays(spark, data_dir, "hotel_id", "arrival_date", *_NIGHTS).withColumn("_n", nights()).where(F.col("_n") > 0)
     per_night = (stays.select("hotel_id", F.explode(F.sequence(
         "arrival_date", F.date_add("arrival_date", F.col("_n") - 1))).alias("night"))
         .groupBy("hotel_id", "night").agg(F.count(F.lit(1)).alias("rooms_taken")))
@@ -77,7 +80,7 @@ def nightly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_guest_countries(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    per = _stays(spark, data_dir).groupBy("hotel_id", "country").agg(F.count(F.lit(1)).alias("stays"))
+    per = _stays(spark, data_dir, "hotel_id", "country").groupBy("hotel_id", "country").agg(F.count(F.lit(1)).alias("stays"))
     w_h = Window.partitionBy("hotel_id")
     w_r = Window.partitionBy("hotel_id").orderBy(F.col("stays").desc(), F.col("country").asc_nulls_last())
     ranked = (per.withColumn("_total", F.sum("stays").over(w_h))
@@ -87,7 +90,7 @@ def top_guest_countries(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 
 
 def room_type_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    stays = _stays(spark, data_dir)
+    stays = _stays(spark, data_dir, "hotel_id", "reserved_room_type", "assigned_room_type")
     return (stays.groupBy("hotel_id", "reserved_room_type")
             .agg(F.count(F.lit(1)).alias("stays"),
                  F.count_if(~F.col("assigned_room_type").eqNullSafe(F.col("reserved_room_type"))).alias("reassigned"))
@@ -95,7 +98,7 @@ def room_type_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rate_values(spark, data_dir) -> DataFrame:
-    return _stays(spark, data_dir).where(nights() > 0).select("hotel_id", "adr")
+    return _stays(spark, data_dir, "hotel_id", "adr", *_NIGHTS).where(nights() > 0).select("hotel_id", "adr")
 
 
 def adr_summary_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +131,7 @@ def approx_adr_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 100
 
 
 def lead_time_histogram(spark: SparkSession, data_dir: str, width: int = 30) -> DataFrame:
-    cur = _current(spark, data_dir).where(F.col("lead_time").isNotNull())
+    cur = _current(spark, data_dir, "lead_time").where(F.col("lead_time").isNotNull())
     per = cur.groupBy("is_canceled", (F.floor(F.col("lead_time") / width) * width).cast("int").alias("bin_start")) \
         .agg(F.count(F.lit(1)).alias("bookings"))
     w = Window.partitionBy("is_canceled")

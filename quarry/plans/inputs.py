@@ -59,9 +59,17 @@ def app_user_dim(app_users: DataFrame) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def current_bookings(bookings: DataFrame) -> DataFrame:
-    """Per booking_id the version with the latest updated_at."""
-    return latest_per_key(bookings.where(F.col("booking_id").isNotNull()), ["booking_id"], "updated_at")
+def current_bookings(bookings: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Per booking_id the version with the latest updated_at.
+
+    Naming the ``columns`` a report needs keeps the Parquet scan pruned: the
+    row travels as one struct through the aggregate, which Catalyst cannot
+    prune afterwards.
+    """
+    rows = bookings.where(F.col("booking_id").isNotNull())
+    if columns:
+        rows = rows.select("booking_id", "updated_at", *[c for c in columns if c not in ("booking_id", "updated_at")])
+    return latest_per_key(rows, ["booking_id"], "updated_at")
 
 
 def nights(df: DataFrame = None):
