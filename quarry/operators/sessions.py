@@ -1,9 +1,10 @@
 """Sessionisation that does not put a heavy user into one task.
 
-Rows are cut into (user, UTC day) chunks, so the ordered window that finds
-gaps never holds more than one user-day.  Two small per-user-day tables carry
-what crosses midnight: the previous chunk's last instant (does the chunk open
-a new session?) and the start of the session still open at the chunk's end.
+Rows are cut into (user, UTC hour) chunks, so the ordered window that finds
+gaps never holds more than one user-hour, however active the user is.  Two
+small per-user-chunk tables carry what crosses a chunk edge: the previous
+chunk's last instant (does the chunk open a new session?) and the start of
+the session still open at the chunk's end.
 """
 
 from __future__ import annotations
@@ -11,18 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_DAY_US = 86_400 * 1_000_000
 
 
 def session_starts(rows: DataFrame, user: str = "user_id", ts: str = "ts",
-                   gap_seconds: int = 1800) -> DataFrame:
+                   gap_seconds: int = 1800, chunk_seconds: int = 3600) -> DataFrame:
     """Add ``session_start`` (a timestamp) to every row.
 
     A new session starts when the gap to the user's previous row is strictly
     longer than ``gap_seconds``; rows at the same instant share a session.
     """
     gap = gap_seconds * 1_000_000
-    r = rows.withColumn("_us", F.unix_micros(F.col(ts))).withColumn("_chunk", F.floor(F.col("_us") / _DAY_US))
+    r = rows.withColumn("_us", F.unix_micros(F.col(ts))).withColumn("_chunk", F.floor(F.col("_us") / F.lit(chunk_seconds * 1_000_000)))
     w_chunk = Window.partitionBy(user, "_chunk").orderBy("_us")
 
     chunks = r.groupBy(user, "_chunk").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))

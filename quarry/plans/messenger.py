@@ -34,20 +34,30 @@ def message_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("user_a", "user_b", "a_to_b", "b_to_a", "mutual", "first_ts", "last_ts"))
 
 
-def reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def reply_times(spark: SparkSession, data_dir: str, chunk_seconds: int = 86_400) -> DataFrame:
     """The receiver's next message back to the sender, strictly later.
 
-    Both directions of a pair share one ordered window; a range frame that
+    Messages of a pair are cut into time chunks so no ordered window holds
+    more than one chunk of a busy pair.  Inside a chunk a range frame that
     starts one microsecond after the row finds the earliest later message
-    from each side, and the row takes the other side's.
+    from each side; a small per-pair-chunk table carries the earliest
+    message of each side in the chunks that follow.
     """
-    msgs = _pairs(distinct_messages(load(spark, data_dir, "messages"), drop_self=True)) \
-        .withColumn("_us", F.unix_micros("ts"))
-    w = Window.partitionBy("user_a", "user_b").orderBy("_us").rangeBetween(1, Window.unboundedFollowing)
+    msgs = (_pairs(distinct_messages(load(spark, data_dir, "messages"), drop_self=True))
+            .withColumn("_us", F.unix_micros("ts"))
+            .withColumn("_chunk", F.floor(F.col("_us") / F.lit(chunk_seconds * 1_000_000))))
     from_a = F.col("user_id") == F.col("user_a")
-    nxt_a = F.min(F.when(from_a, F.col("_us"))).over(w)
-    nxt_b = F.min(F.when(~from_a, F.col("_us"))).over(w)
-    out = msgs.withColumn("_reply", F.when(from_a, nxt_b).otherwise(nxt_a))
+    pair = ["user_a", "user_b"]
+    chunks = msgs.groupBy(*pair, "_chunk").agg(F.min(F.when(from_a, F.col("_us"))).alias("_ca"),
+                                               F.min(F.when(~from_a, F.col("_us"))).alias("_cb"))
+    later = Window.partitionBy(*pair).orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
+    chunks = chunks.select(*pair, "_chunk", F.min("_ca").over(later).alias("_later_a"),
+                           F.min("_cb").over(later).alias("_later_b"))
+    w = Window.partitionBy(*pair, "_chunk").orderBy("_us").rangeBetween(1, Window.unboundedFollowing)
+    rows = msgs.join(chunks, [*pair, "_chunk"])
+    nxt_a = F.coalesce(F.min(F.when(from_a, F.col("_us"))).over(w), F.col("_later_a"))
+    nxt_b = F.coalesce(F.min(F.when(~from_a, F.col("_us"))).over(w), F.col("_later_b"))
+    out = rows.withColumn("_reply", F.when(from_a, nxt_b).otherwise(nxt_a))
     return out.select(
         "msg_id", "user_id", "receiver_id", "ts", F.timestamp_micros("_reply").alias("replied_at"),
         ((F.col("_reply") - F.col("_us")).cast("double") / 1e6).alias("reply_seconds"))
