@@ -63,12 +63,23 @@ def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and median whole days between a customer's consecutive orders."""
+    """Mean and median whole days between a customer's consecutive orders.
+
+    Orders are ordered per (customer, month) chunk, so a very frequent buyer
+    never puts all of their orders into one window; the last order of the
+    previous chunk comes from a small per-customer-month table.
+    """
     lines = shop_lines(load(spark, data_dir, "purchase_lines"), distinct_rows=False).where(
         F.col("customer_id").isNotNull())
-    orders = lines.groupBy("customer_id", "order_id").agg(F.min("ordered_at").alias("t"))
-    w = Window.partitionBy("customer_id").orderBy("t", "order_id")
-    gaps = orders.withColumn("gap", F.datediff(utc_date("t"), utc_date(F.lag("t").over(w))))
+    orders = (lines.groupBy("customer_id", "order_id").agg(F.min("ordered_at").alias("t"))
+              .withColumn("_day", utc_date("t")).withColumn("_chunk", month_start("_day")))
+    chunks = orders.groupBy("customer_id", "_chunk").agg(
+        F.max_by(F.col("_day"), F.struct("t", "order_id")).alias("_last_day"))
+    w_c = Window.partitionBy("customer_id").orderBy("_chunk")
+    chunks = chunks.select("customer_id", "_chunk", F.lag("_last_day").over(w_c).alias("_before"))
+    w = Window.partitionBy("customer_id", "_chunk").orderBy("t", "order_id")
+    prev = F.coalesce(F.lag("_day").over(w), F.col("_before"))
+    gaps = orders.join(chunks, ["customer_id", "_chunk"]).withColumn("gap", F.datediff("_day", prev))
     return gaps.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.avg("gap").alias("mean_days"),
         F.percentile(F.col("gap").cast("double"), 0.5).alias("median_days"))
