@@ -209,3 +209,26 @@ def hotel_bookings_upsert(spark: SparkSession, data_dir: str, target: str | None
     """Apply the whole booking change log to the current-bookings table."""
     path = target or output_dir(spark, "hotel_bookings_upsert", data_dir)
     return merge_latest(spark, path, load(spark, data_dir, "hotel_bookings"))
+
+
+def hotel_revpar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly room KPIs per hotel from the nights actually stayed.
+
+    Each stay contributes its daily rate on every night it holds, so a stay
+    across a month end is split between the months.  rooms_available is the
+    hotel's capacity times the days of the month; occupancy, ADR (revenue per
+    occupied room-night) and RevPAR (revenue per available room-night) follow.
+    """
+    stays = _stays(spark, data_dir, "hotel_id", "arrival_date", "adr", *_NIGHTS).withColumn("_n", nights()) \
+        .where(F.col("_n") > 0)
+    per_night = stays.select("hotel_id", "adr", F.explode(F.sequence(
+        "arrival_date", F.date_add("arrival_date", F.col("_n") - 1))).alias("night"))
+    monthly = per_night.groupBy("hotel_id", F.trunc("night", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("room_nights"), F.sum("adr").cast("decimal(38,2)").alias("room_revenue"))
+    hotels = load(spark, data_dir, "hotels").select("hotel_id", "rooms").dropDuplicates(["hotel_id"])
+    available = (F.col("rooms") * F.dayofmonth(F.last_day("month"))).cast("bigint")
+    return (monthly.join(hotels, "hotel_id", "left")
+            .select("hotel_id", "month", "room_nights", "room_revenue", available.alias("rooms_available"),
+                    safe_div("room_nights", F.when(available > 0, available)).alias("occupancy"),
+                    safe_div("room_revenue", "room_nights").alias("adr"),
+                    safe_div("room_revenue", F.when(available > 0, available)).alias("revpar")))
