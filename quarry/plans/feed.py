@@ -213,3 +213,25 @@ def approx_post_reach(spark: SparkSession, data_dir: str, rsd: float = 0.01) ->
     """HyperLogLog++ estimate of distinct viewers per post."""
     views = valid_feed(load(spark, data_dir, "feed_actions"), distinct_rows=False).where(_is("view"))
     return views.groupBy("post_id").agg(F.approx_count_distinct("user_id", rsd).alias("approx_reach"))
+
+
+def app_version_health(spark: SparkSession, data_dir: str, late_after_seconds: int = 3600) -> DataFrame:
+    """Per app version and UTC day of ts: raw rows, the share of malformed
+    actions, of exact repeats and of rows the log received late, with valid
+    actions and users, to spot a bad client release."""
+    raw = load(spark, data_dir, "feed_actions")
+    valid = norm("action").isin("view", "like")
+    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    late = (F.unix_micros("received_at") - F.unix_micros("ts")) > F.lit(late_after_seconds * 1_000_000)
+    out = copies.groupBy("app_version", utc_date("ts").alias("event_date")).agg(
+        F.sum("_copies").alias("rows"),
+        F.sum(F.when(~F.coalesce(valid, F.lit(False)), F.col("_copies"))).alias("_bad"),
+        F.sum(F.col("_copies") - 1).alias("_repeats"),
+        F.sum(F.when(late, F.col("_copies"))).alias("_late"),
+        F.count_if(F.coalesce(valid, F.lit(False))).alias("valid_actions"),
+        F.countDistinct(F.when(valid, F.col("user_id"))).alias("users"))
+    return out.select(
+        "app_version", "event_date", "rows", "valid_actions", "users",
+        safe_div(F.coalesce("_bad", F.lit(0)), "rows").alias("malformed_share"),
+        safe_div("_repeats", "rows").alias("repeat_share"),
+        safe_div(F.coalesce("_late", F.lit(0)), "rows").alias("late_share"))
