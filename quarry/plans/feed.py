@@ -9,6 +9,7 @@ from quarry.functions.stats import safe_div
 from quarry.functions.text import norm, or_unknown
 from quarry.functions.timecols import seconds_between, utc_date, week_start
 from quarry.operators.sessions import session_starts
+from quarry.operators.summaries import top_k
 from quarry.plans.inputs import app_user_dim, load, valid_feed
 from quarry.sources.sinks import output_dir, read_back, write_table
 
@@ -87,11 +88,8 @@ def post_engagement(rows: DataFrame) -> DataFrame:
 def top_posts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k posts with most views (ties to the lower post_id)."""
     per_post = post_engagement(valid_feed(load(spark, data_dir, "feed_actions")))
-    top = per_post.orderBy(F.col("views").desc(), F.col("post_id").asc()).limit(k)
-    w = Window.orderBy(F.col("views").desc(), F.col("post_id").asc())
-    # The window runs over the k rows left after the distributed top-k.
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "post_id", "views", "likes",
-                      "reach", safe_div("likes", "views").alias("ctr"))
+    top = top_k(per_post, [F.col("views").desc(), F.col("post_id").asc()], k)
+    return top.select("rank", "post_id", "views", "likes", "reach", safe_div("likes", "views").alias("ctr"))
 
 
 def _user_post(spark, data_dir) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.stats import safe_div
-from quarry.functions.timecols import utc_wall
 from quarry.operators.dedup import latest_per_key
+from quarry.operators.summaries import describe_by, histogram, profile_columns, top_k
 from quarry.plans.inputs import current_bookings, load, nights
 from quarry.sources.schemas import HOTEL_BOOKINGS
 from quarry.sources.sinks import output_dir
@@ -80,13 +80,12 @@ def nightly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_guest_countries(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    per = _stays(spark, data_dir, "hotel_id", "country").groupBy("hotel_id", "country").agg(F.count(F.lit(1)).alias("stays"))
-    w_h = Window.partitionBy("hotel_id")
-    w_r = Window.partitionBy("hotel_id").orderBy(F.col("stays").desc(), F.col("country").asc_nulls_last())
-    ranked = (per.withColumn("_total", F.sum("stays").over(w_h))
-              .withColumn("rank", F.row_number().over(w_r).cast("int")))
-    return ranked.where(F.col("rank") <= k).select(
-        "hotel_id", "rank", "country", "stays", safe_div("stays", "_total").alias("share"))
+    per = _stays(spark, data_dir, "hotel_id", "country").groupBy("hotel_id", "country").agg(
+        F.count(F.lit(1)).alias("stays"))
+    # One row per hotel and country: the per-hotel total is a bounded window.
+    per = per.withColumn("_total", F.sum("stays").over(Window.partitionBy("hotel_id")))
+    top = top_k(per, [F.col("stays").desc(), F.col("country").asc_nulls_last()], k, by=["hotel_id"])
+    return top.select("hotel_id", "rank", "country", "stays", safe_div("stays", "_total").alias("share"))
 
 
 def room_type_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,13 +106,8 @@ def adr_summary_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     Quartiles are exact (``percentile`` keeps a count per distinct rate).
     """
     hotels = load(spark, data_dir, "hotels").select("hotel_id", "hotel_type").dropDuplicates(["hotel_id"])
-    vals = _rate_values(spark, data_dir).join(hotels, "hotel_id", "left").withColumn("_x", F.col("adr").cast("double"))
-    out = (vals.rollup("hotel_type", "hotel_id")
-           .agg(F.grouping_id().cast("int").alias("grouping_id"), F.count("_x").alias("n"),
-                F.avg("_x").alias("mean"), F.stddev_samp("_x").alias("stddev"),
-                F.percentile("_x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")))
-    return out.select("hotel_type", "hotel_id", "grouping_id", "n", "mean", "stddev",
-                      F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    vals = _rate_values(spark, data_dir).join(hotels, "hotel_id", "left")
+    return describe_by(vals, ["hotel_type", "hotel_id"], "adr")
 
 
 APPROX_QS = (0.25, 0.5, 0.75, 0.9, 0.99)
@@ -131,57 +125,15 @@ def approx_adr_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 100
 
 
 def lead_time_histogram(spark: SparkSession, data_dir: str, width: int = 30) -> DataFrame:
-    cur = _current(spark, data_dir, "lead_time").where(F.col("lead_time").isNotNull())
-    per = cur.groupBy("is_canceled", (F.floor(F.col("lead_time") / width) * width).cast("int").alias("bin_start")) \
-        .agg(F.count(F.lit(1)).alias("bookings"))
-    w = Window.partitionBy("is_canceled")
-    return per.withColumn("share", F.col("bookings") / F.sum("bookings").over(w))
-
-
-def _render(col, dtype: str):
-    if dtype == "timestamp":
-        return utc_wall(col).cast("string")
-    if dtype == "date":
-        return F.date_format(col, "yyyy-MM-dd")
-    return col.cast("string")
+    cur = _current(spark, data_dir, "lead_time")
+    return histogram(cur, "lead_time", width, by=["is_canceled"]).select(
+        "is_canceled", "bin_start", F.col("count").alias("bookings"), "share")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, NULLs, distinct values, min and max of every raw column.
-
-    Counts, minima and maxima come from one plain aggregate in each column's
-    own type.  Distinct values come from stacking (position, value as text)
-    and counting distinct pairs, which avoids one expansion of the table per
-    column; text is exact for these types (integers, decimals with a fixed
-    scale, dates, timestamps to the microsecond, booleans, strings).
-    """
-    raw = load(spark, data_dir, "hotel_bookings")
-    fields = raw.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f.name)
-        aggs += [F.count(c).alias(f"_n{i}"), F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
-    one = raw.agg(*aggs)
-    structs = []
-    for i, f in enumerate(fields):
-        kind = f.dataType.typeName()
-        structs.append(F.struct(
-            F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
-            (F.col("_rows") - F.col(f"_n{i}")).alias("nulls"),
-            _render(F.col(f"_lo{i}"), kind).alias("min_value"), _render(F.col(f"_hi{i}"), kind).alias("max_value")))
-    plain = one.select("_rows", F.explode(F.array(*structs)).alias("s")).select("_rows", "s.*")
-    stacked = raw.select(F.explode(F.array(*[
-        F.struct(F.lit(i + 1).alias("position"), F.col(f.name).cast("string").alias("v"))
-        for i, f in enumerate(fields)])).alias("s")).select("s.position", "s.v")
-    distinct = (stacked.where(F.col("v").isNotNull()).distinct()
-                .groupBy("position").agg(F.count(F.lit(1)).alias("distinct_values")))
-    # Both sides hold one row per column of the table.
-    out = plain.join(distinct, "position", "left")
-    return out.select(
-        "column_name", F.col("position").cast("int").alias("position"), F.col("_rows").alias("rows"),
-        F.col("nulls").cast("bigint").alias("nulls"),
-        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
-        "min_value", "max_value")
+    """Rows, NULLs, distinct values, minimum and maximum of every column of
+    the raw booking log, repeats and older versions included."""
+    return profile_columns(load(spark, data_dir, "hotel_bookings"))
 
 
 BOOKING_COLUMNS = [f.name for f in HOTEL_BOOKINGS.fields]
