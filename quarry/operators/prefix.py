@@ -13,6 +13,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 
 def _numeric(col: Column, kind: str) -> Column:
     if kind == "date":
@@ -23,14 +25,19 @@ def _numeric(col: Column, kind: str) -> Column:
 
 
 def prefix_sums(df: DataFrame, order_col: str, sums: list[str], descending: bool = False,
-                tiebreak: list[str] = (), buckets: int | None = None) -> DataFrame:
+                tiebreak: list[str] = (), buckets: int | None = None, reuse_input: bool = True) -> DataFrame:
     """Add ``<s>_before`` for each column ``s``: the sum of ``s`` over all rows
     strictly before the row in the order (``order_col`` then ``tiebreak``,
     ascending unless ``descending``; the tie-break is always ascending).
 
     The order must be total: ``order_col`` plus ``tiebreak`` unique per row.
+    With ``reuse_input`` the input is checkpointed first, as it is read three
+    times (bucket edges, bucket totals, rows); pass False when it is already
+    cheap to recompute.
     """
     spark = df.sparkSession
+    if reuse_input:
+        df = materialize(df)
     kind = df.schema[order_col].dataType.typeName()
     if buckets is None:
         buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -98,7 +98,7 @@ def brand_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
 def _score(customers: DataFrame, col: str, total, name: str) -> DataFrame:
     """ceil(5 * customers at or below the value / all customers)."""
     per_value = customers.groupBy(col).agg(F.count(F.lit(1)).alias("_k"))
-    cum = prefix_sums(per_value, col, ["_k"])
+    cum = prefix_sums(per_value, col, ["_k"], reuse_input=False)
     scored = cum.select(col, F.ceil(F.lit(5) * (F.col("_k_before") + F.col("_k")) / total).cast("int").alias(name))
     return customers.join(scored, col)
 
