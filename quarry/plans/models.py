@@ -52,7 +52,7 @@ def cancellation_model(spark: SparkSession, data_dir: str, split_date: str = "20
               VectorAssembler(inputCols=list(NUMERIC), outputCol="num"),
               StandardScaler(inputCol="num", outputCol="num_s", withMean=True, withStd=True),
               VectorAssembler(inputCols=["num_s"] + [f"{c}_oh" for c in CATEGORICAL], outputCol="features"),
-              LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=200)]
+              LogisticRegression(featuresCol="features", labelCol="label", regParam=0.03, maxIter=200)]
     model = Pipeline(stages=stages).fit(train)
     return model.transform(score).select("booking_id", vector_to_array("probability")[1].alias("p_cancel"))
 

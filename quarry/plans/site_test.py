@@ -64,8 +64,8 @@ def exposure_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     known = v.isin(CONTROL, TREATMENT)
     totals = raw.agg(F.count(F.lit(1)).alias("raw_rows"), F.countDistinct("user_id").alias("raw_users"),
                      F.count_if(~known | v.isNull()).alias("bad_group"),
-                     F.count_if(known & ~(((v == CONTROL) & (F.col("landing_page") == "old_page"))
-                                          | ((v == TREATMENT) & (F.col("landing_page") == "new_page")))
+                     F.count_if(known & ~(((v == CONTROL) & F.col("landing_page").eqNullSafe("old_page"))
+                                          | ((v == TREATMENT) & F.col("landing_page").eqNullSafe("new_page")))
                                 ).alias("page_mismatch"))
     distinct_rows = raw.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
     kept_users = _kept(raw).distinct().groupBy("user_id").agg(
