@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import salted_hash
 from quarry.functions.stats import safe_div
+from quarry.operators.bootstrap import bootstrap_summary, poisson_bootstrap
 from quarry.operators.hypothesis import CONTROL, TREATMENT, rank_sum, welch_test
 from quarry.plans.inputs import app_user_dim, load, valid_feed
-from quarry.plans.site_test import _bootstrap_summary, poisson_bootstrap
 from quarry.session import materialize, shared_dir
 
 GROUPS = {1: CONTROL, 2: TREATMENT}
@@ -78,4 +78,4 @@ def feed_ctr_bootstrap(spark: SparkSession, data_dir: str, reps: int = 1000, sal
     units = materialize(feed_units(spark, data_dir))
     per_rep = poisson_bootstrap(units, F.col("likes"), salt, reps, ratio_den=F.col("views"))
     observed = _global_ctr(units, TREATMENT) - _global_ctr(units, CONTROL)
-    return _bootstrap_summary(per_rep, observed)
+    return bootstrap_summary(per_rep, observed)

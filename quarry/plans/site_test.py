@@ -6,12 +6,13 @@ treatment minus control; tests are two-sided.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import salted_hash
-from quarry.functions.stats import Z_80, Z_975, normal_p_two_sided, poisson_weight, safe_div
+from quarry.functions.stats import Z_80, Z_975, normal_p_two_sided, safe_div
 from quarry.functions.text import norm
+from quarry.operators.bootstrap import bootstrap_summary, poisson_bootstrap
 from quarry.operators.hypothesis import (CONTROL, TREATMENT, holm, rank_sum, ratio_delta, two_proportion,
                                          welch, welch_test)
 from quarry.plans.inputs import load
@@ -179,41 +180,12 @@ def ctr_ratio_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratio_delta(_units(spark, data_dir), F.col("clicks"), F.col("page_views"))
 
 
-def poisson_bootstrap(units: DataFrame, value: Column, salt: str, reps: int, ratio_den=None) -> DataFrame:
-    """Per replicate and arm: weighted sums under Poisson(1) weights hashed
-    from (salt, user, replicate).  Units fan out by ``reps`` and are summed
-    straight away."""
-    r = F.explode(F.sequence(F.lit(0), F.lit(reps - 1))).alias("rep")
-    fanned = units.select("user_id", "variant", value.cast("double").alias("_y"),
-                          (ratio_den.cast("double") if ratio_den is not None else F.lit(1.0)).alias("_x"), r)
-    w = poisson_weight(salted_hash(salt, "user_id", "rep") / F.lit(4294967296.0))
-    fanned = fanned.withColumn("_w", w)
-    aggs = []
-    for arm, sfx in ((CONTROL, "c"), (TREATMENT, "t")):
-        inarm = F.col("variant") == arm
-        aggs += [F.sum(F.when(inarm, F.col("_w") * F.col("_y"))).alias(f"wy_{sfx}"),
-                 F.sum(F.when(inarm, F.col("_w") * F.col("_x"))).alias(f"wx_{sfx}")]
-    return fanned.groupBy("rep").agg(*aggs)
-
-
-def _bootstrap_summary(per_rep: DataFrame, observed) -> DataFrame:
-    diff = F.col("wy_t") / F.col("wx_t") - F.col("wy_c") / F.col("wx_c")
-    ok = (F.col("wx_t") > 0) & (F.col("wx_c") > 0)
-    used = per_rep.where(ok).select(diff.alias("d"))
-    return used.agg(F.count(F.lit(1)).alias("reps_used"),
-                    F.percentile("d", F.array(F.lit(0.025), F.lit(0.975))).alias("_ci"),
-                    F.avg(F.when(F.col("d") > 0, 1.0).otherwise(0.0)).alias("share_positive")
-                    ).select("reps_used", observed.alias("observed_diff"), F.col("_ci")[0].alias("ci_low"),
-                             F.col("_ci")[1].alias("ci_high"), "share_positive")
-
-
-
 def bootstrap_revenue_diff(spark: SparkSession, data_dir: str, reps: int = 200, salt: str = "boot") -> DataFrame:
     units = _units(spark, data_dir)
     per_rep = poisson_bootstrap(units, F.col("revenue"), salt, reps)
     m = units.agg((F.avg(F.when(F.col("variant") == TREATMENT, F.col("revenue").cast("double")))
                    - F.avg(F.when(F.col("variant") == CONTROL, F.col("revenue").cast("double"))))).scalar()
-    return _bootstrap_summary(per_rep, m).select("reps_used", "observed_diff", "ci_low", "ci_high")
+    return bootstrap_summary(per_rep, m).select("reps_used", "observed_diff", "ci_low", "ci_high")
 
 
 def aa_check(spark: SparkSession, data_dir: str, splits: int = 200, alpha: float = 0.05) -> DataFrame:

@@ -8,7 +8,6 @@ snapshot intact.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 SNAPSHOT_COL = "snapshot"
 
