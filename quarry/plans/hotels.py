@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.stats import safe_div
-from quarry.operators.dedup import latest_per_key
 from quarry.operators.summaries import describe_by, histogram, profile_columns, top_k
 from quarry.plans.inputs import current_bookings, load, nights
 from quarry.sources.schemas import HOTEL_BOOKINGS
 from quarry.sources.sinks import output_dir
-from quarry.sources.snapshots import latest_snapshot, read_snapshot, write_snapshot
+from quarry.sources.snapshots import merge_latest_by_key, read_current
 
 
 _NIGHTS = ["stays_in_weekend_nights", "stays_in_week_nights"]
@@ -139,22 +138,18 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 BOOKING_COLUMNS = [f.name for f in HOTEL_BOOKINGS.fields]
 
 
-def merge_latest(spark: SparkSession, target: str, changes: DataFrame) -> DataFrame:
+def merge_latest(spark: SparkSession, target: str, changes: DataFrame, version: int | None = None) -> DataFrame:
     """Merge change rows into the current-bookings table at ``target``.
 
     The latest ``updated_at`` per booking_id wins whatever the arrival order,
-    and merging the same rows again changes nothing.  Each merge writes a new
-    snapshot beside the previous one.
+    and merging the same rows again changes nothing.  Only the hash buckets
+    of booking_id that the changes touch are rewritten, as a new version.
     """
-    snap = latest_snapshot(spark, target)
-    cur = read_snapshot(spark, target, HOTEL_BOOKINGS, snap)
-    rows = changes.select(*BOOKING_COLUMNS).where(F.col("booking_id").isNotNull())
-    if cur is not None:
-        rows = cur.select(*BOOKING_COLUMNS).unionByName(rows)
-    merged = latest_per_key(rows, ["booking_id"], "updated_at")
-    nxt = 1 if snap is None else snap + 1
-    write_snapshot(merged, target, nxt)
-    return read_snapshot(spark, target, HOTEL_BOOKINGS, nxt).select(*BOOKING_COLUMNS)
+    merge_latest_by_key(spark, target, changes, "booking_id", "updated_at", HOTEL_BOOKINGS, version=version)
+    current = read_current(spark, target, HOTEL_BOOKINGS)
+    if current is None:
+        return spark.createDataFrame([], HOTEL_BOOKINGS)
+    return current.select(*BOOKING_COLUMNS)
 
 
 def hotel_bookings_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -1,49 +1,99 @@
-"""Snapshot tables: every write adds a numbered snapshot; readers take the latest.
+"""Versioned, hash-bucketed tables for keyed merges.
 
-A merge reads snapshot n and appends snapshot n + 1 beside it, so a job never
-overwrites the files it is reading and a failed merge leaves the previous
-snapshot intact.
+Rows live under ``<root>/version=<n>/bucket=<b>/`` with ``b`` a hash bucket
+of the key.  A merge writes version n + 1 holding only the buckets its change
+rows touch; the current table is, per bucket, the highest committed version
+that holds it.  A job therefore never overwrites files it reads, a failed
+merge (no ``_SUCCESS``) is ignored by readers, and the work of a merge is
+proportional to the buckets it touches, not to the whole table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-SNAPSHOT_COL = "snapshot"
+VERSION, BUCKET = "version", "bucket"
+
+
+def jvm_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath = jvm_path(spark, path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> int | None:
-    fs, jpath = _fs(spark, root)
+def _dirs(fs, jpath, prefix: str) -> list[tuple[int, object]]:
+    out = []
     if not fs.exists(jpath):
-        return None
-    ids = []
+        return out
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(SNAPSHOT_COL + "="):
+        if status.isDirectory() and name.startswith(prefix + "="):
             tail = name.split("=", 1)[1]
-            if tail.isdigit() and fs.exists(jvm_path(spark, f"{root.rstrip('/')}/{name}/_SUCCESS")):
-                ids.append(int(tail))
-    return max(ids) if ids else None
+            if tail.isdigit():
+                out.append((int(tail), status.getPath()))
+    return out
 
 
-def jvm_path(spark: SparkSession, path: str):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    fs, jpath = _fs(spark, root)
+    return sorted(v for v, p in _dirs(fs, jpath, VERSION)
+                  if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
+def current_paths(spark: SparkSession, root: str) -> dict[int, str]:
+    """Per bucket, the folder of the highest committed version holding it.
+
+    The listing is table metadata: at most one entry per bucket and version.
+    """
+    fs, _ = _fs(spark, root)
+    latest: dict[int, str] = {}
+    for v in committed_versions(spark, root):
+        for b, p in _dirs(fs, jvm_path(spark, f"{root.rstrip('/')}/{VERSION}={v}"), BUCKET):
+            latest[b] = p.toString()
+    return latest
 
 
-def read_snapshot(spark: SparkSession, root: str, schema, snapshot: int | None = None) -> DataFrame | None:
-    snap = latest_snapshot(spark, root) if snapshot is None else snapshot
-    if snap is None:
+def read_current(spark: SparkSession, root: str, schema, buckets: list[int] | None = None) -> DataFrame | None:
+    paths = current_paths(spark, root)
+    chosen = [p for b, p in sorted(paths.items()) if buckets is None or b in buckets]
+    if not chosen:
         return None
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{SNAPSHOT_COL}={snap}")
+    return spark.read.schema(schema).parquet(*chosen)
+
+
+def bucket_of(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
 
+def merge_latest_by_key(spark: SparkSession, root: str, changes: DataFrame, key: str, version_col: str,
+                        schema, buckets: int = 64, version: int | None = None) -> int:
+    """Merge ``changes`` so each key keeps its row with the greatest
+    ``version_col``; returns the version written (or skipped when ``version``
+    is given and already committed, which makes a replayed batch a no-op).
 
-def write_snapshot(df: DataFrame, root: str, snapshot: int) -> str:
-    path = f"{root.rstrip('/')}/{SNAPSHOT_COL}={snapshot}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
+    Only the touched buckets are read and rewritten.  ``buckets`` must stay
+    the same for the life of the table.
+    """
+    from quarry.operators.dedup import latest_per_key
+    done = committed_versions(spark, root)
+    target = version if version is not None else (done[-1] + 1 if done else 1)
+    if target in done:
+        return target
+    cols = [f.name for f in schema.fields]
+    tagged = changes.select(*cols).where(F.col(key).isNotNull()).withColumn(BUCKET, bucket_of(key, buckets))
+    # The distinct bucket numbers of a batch: at most ``buckets`` values.
+    touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
+    if not touched:
+        return target
+    rows = tagged
+    cur = read_current(spark, root, schema, touched)
+    if cur is not None:
+        rows = cur.select(*cols).withColumn(BUCKET, bucket_of(key, buckets)).unionByName(tagged)
+    merged = latest_per_key(rows, [key], version_col)
+    (merged.hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET)
+     .parquet(f"{root.rstrip('/')}/{VERSION}={target}"))
+    return target
