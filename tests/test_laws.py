@@ -85,6 +85,10 @@ def test_hotel_laws(spark, scale):
     nights = cur.where(~F.col("is_canceled")).select(
         F.sum(F.greatest(F.col("stays_in_weekend_nights") + F.col("stays_in_week_nights"), F.lit(0)))).first()[0]
     assert hotels.nightly_occupancy(spark, d(scale)).agg(F.sum("rooms_taken")).first()[0] == nights
+    revpar = hotels.hotel_revpar(spark, d(scale))
+    assert revpar.agg(F.sum("room_nights")).first()[0] == nights
+    for r in revpar.where(F.col("rooms_available").isNotNull()).collect():
+        assert r.revpar == pytest.approx(r.occupancy * r.adr)
     for r in hotels.booking_seasonality(spark, d(scale)).collect():
         assert r.total == sum(getattr(r, f"m{m:02d}") for m in range(1, 13))
 
