@@ -25,7 +25,8 @@ def _numeric(col: Column, kind: str) -> Column:
 
 
 def prefix_sums(df: DataFrame, order_col: str, sums: list[str], descending: bool = False,
-                tiebreak: list[str] = (), buckets: int | None = None, reuse_input: bool = True) -> DataFrame:
+                tiebreak: list[str] = (), buckets: int | None = None, reuse_input: bool = True,
+                edges: list[float] | None = None) -> DataFrame:
     """Add ``<s>_before`` for each column ``s``: the sum of ``s`` over all rows
     strictly before the row in the order (``order_col`` then ``tiebreak``,
     ascending unless ``descending``; the tie-break is always ascending).
@@ -33,7 +34,8 @@ def prefix_sums(df: DataFrame, order_col: str, sums: list[str], descending: bool
     The order must be total: ``order_col`` plus ``tiebreak`` unique per row.
     With ``reuse_input`` the input is checkpointed first, as it is read three
     times (bucket edges, bucket totals, rows); pass False when it is already
-    cheap to recompute.
+    cheap to recompute.  ``edges`` (in the order's direction: negated when
+    descending) skips the quantile job when the caller already has them.
     """
     spark = df.sparkSession
     if reuse_input:
@@ -43,8 +45,9 @@ def prefix_sums(df: DataFrame, order_col: str, sums: list[str], descending: bool
         buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
     sign = -1.0 if descending else 1.0
     keyed = df.withColumn("_pkey", _numeric(F.col(order_col), kind) * F.lit(sign))
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = keyed.approxQuantile("_pkey", probs, 1.0 / (4 * buckets)) if buckets > 1 else []
+    if edges is None:
+        probs = [i / buckets for i in range(1, buckets)]
+        edges = keyed.approxQuantile("_pkey", probs, 1.0 / (4 * buckets)) if buckets > 1 else []
     splits = [float("-inf")] + sorted({e for e in edges if e == e}) + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_pkey", outputCol="_pbucket",
                           handleInvalid="keep").transform(keyed)

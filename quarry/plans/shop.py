@@ -95,10 +95,10 @@ def brand_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
              F.col("_top.n").alias("top_brand_lines"), safe_div(F.col("_top.n"), "lines").alias("top_brand_share"))
 
 
-def _score(customers: DataFrame, col: str, total, name: str) -> DataFrame:
+def _score(customers: DataFrame, col: str, total, name: str, edges: list[float]) -> DataFrame:
     """ceil(5 * customers at or below the value / all customers)."""
     per_value = customers.groupBy(col).agg(F.count(F.lit(1)).alias("_k"))
-    cum = prefix_sums(per_value, col, ["_k"], reuse_input=False)
+    cum = prefix_sums(per_value, col, ["_k"], reuse_input=False, edges=edges)
     scored = cum.select(col, F.ceil(F.lit(5) * (F.col("_k_before") + F.col("_k")) / total).cast("int").alias(name))
     return customers.join(scored, col)
 
@@ -113,9 +113,14 @@ def rfm_segments(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Data
     # Three ranked passes read this table: materialise it once in the shared folder.
     cust = materialize(cust)
     total = cust.agg(F.count(F.lit(1))).scalar()
-    out = _score(cust, "last_order_date", total, "r_score")
-    out = _score(out, "orders", total, "f_score")
-    out = _score(out, "revenue", total, "m_score")
+    # Bucket edges for the three orderings in one pass; they only balance the work.
+    buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    keys = cust.select(F.unix_date("last_order_date").cast("double").alias("r"),
+                       F.col("orders").cast("double").alias("f"), F.col("revenue").cast("double").alias("m"))
+    e_r, e_f, e_m = keys.approxQuantile(["r", "f", "m"], [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))
+    out = _score(cust, "last_order_date", total, "r_score", e_r)
+    out = _score(out, "orders", total, "f_score", e_f)
+    out = _score(out, "revenue", total, "m_score", e_m)
     return out.select("customer_id", "last_order_date", "orders", "revenue", "r_score", "f_score", "m_score",
                       F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
                                F.col("m_score").cast("string")).alias("rfm"))
