@@ -79,3 +79,17 @@ def messenger_pagerank(spark: SparkSession, data_dir: str, damping: float = 0.85
     weights = msgs.groupBy(F.col("user_id").alias("src"), F.col("receiver_id").alias("dst")).agg(
         F.count(F.lit(1)).cast("double").alias("w"))
     return pagerank(weights, damping).select(F.col("node").alias("user_id"), "rank")
+
+
+def reply_rate_by_day(spark: SparkSession, data_dir: str, within_seconds: int = 3600) -> DataFrame:
+    """Messenger responsiveness per UTC day a message was sent: messages,
+    those answered at all, those answered within ``within_seconds``, and the
+    exact median reply time of the answered ones."""
+    replies = reply_times(spark, data_dir)
+    return (replies.groupBy(utc_date("ts").alias("event_date"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count("reply_seconds").alias("replied"),
+                 F.count_if(F.col("reply_seconds") <= within_seconds).alias("replied_within"),
+                 F.percentile("reply_seconds", 0.5).alias("median_reply_seconds"))
+            .select("event_date", "messages", "replied", "replied_within",
+                    safe_div("replied", "messages").alias("reply_rate"),
+                    safe_div("replied_within", "messages").alias("reply_within_rate"), "median_reply_seconds"))

@@ -42,7 +42,3 @@ def write_table(df: DataFrame, path: str, partition_by: tuple | list = (),
     writer.save(path)
     return path
 
-
-def read_back(spark: SparkSession, path: str, columns: list[str], fmt: str = "parquet") -> DataFrame:
-    """Read a written table with its columns in the declared order."""
-    return spark.read.format(fmt).load(path).select(*columns)
