@@ -316,7 +316,7 @@ def cuped_revenue_test(spark: SparkSession, data_dir: str, pre_days: int = 14) -
     mean_x = stats.select("mx").scalar()
     adj = data.withColumn("adjusted", F.col("y") - theta * (F.col("x") - mean_x))
     t = welch_test(adj, F.col("adjusted"))
-    vr = adj.agg(1 - F.var_samp("adjusted") / F.var_samp("y")).scalar()
+    vr = adj.agg(1 - F.try_divide(F.var_samp("adjusted"), F.var_samp("y"))).scalar()
     return t.select(theta.alias("theta"), "n_control", "n_treatment", "mean_control", "mean_treatment", "diff",
                     "t_stat", "df", "p_value", vr.alias("variance_reduction"))
 

@@ -146,6 +146,10 @@ def test_empty_arm_gives_null_statistics(spark, scratch_dir):
     assert r.t_stat is None
     r = site_test.revenue_rank_test(spark, d).first()
     assert r.z is None
+    r = site_test.cuped_revenue_test(spark, d).first()
+    assert r.theta == 0.0 and r.t_stat is None and r.variance_reduction is None
+    r = site_test.ctr_ratio_test(spark, d).first()
+    assert r.ratio_control is None and r.z is None
 
 
 def test_days_are_utc_whatever_the_session_zone(spark, scratch_dir):
