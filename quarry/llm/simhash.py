@@ -203,22 +203,43 @@ def link_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
             .mapInArrow(lambda batches: _links(batches, radius), "a long, b long"))
 
 
+def _grouped(docs: DataFrame, keep: list[str], size: int, radius: int) -> DataFrame:
+    """(*keep, fingerprint, component, component_id) for every row; ``component`` is a fingerprint that stands for the group."""
+    rows = materialize(simhashes(docs, keep, size).select(*(f"row.{c}" for c in keep), "found.fingerprint"))
+    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
+    groups = connected_components(link_fingerprints(distinct, radius)).withColumnRenamed("node", "fingerprint")
+    linked = materialize(distinct.join(groups, "fingerprint"))
+    smallest = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    linked = linked.join(smallest, "component").select("fingerprint", "component", "component_id")
+    alone = distinct.join(linked, "fingerprint", "left_anti").select(
+        "fingerprint", F.col("fingerprint").alias("component"), F.col("doc_id").alias("component_id"))
+    return rows.join(linked.unionByName(alone), "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
     ``component_id`` is the smallest doc_id that links of at most ``radius``
     differing bits reach, the row's own included.  Texts without words share
     fingerprint zero.  Rows without doc_id belong to their group but cannot name
-    it, unless the group has no doc_id at all.
+    it; it is null for a group without any doc_id.
     """
-    rows = materialize(simhashes(docs, ["doc_id"], size).select("row.doc_id", "found.fingerprint"))
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-    groups = connected_components(link_fingerprints(distinct, radius)).withColumnRenamed("node", "fingerprint")
-    linked = materialize(distinct.join(groups, "fingerprint"))
-    smallest = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    linked = linked.join(smallest, "component").select("fingerprint", "component_id")
-    alone = distinct.join(linked, "fingerprint", "left_anti").select("fingerprint", F.col("doc_id").alias("component_id"))
-    return rows.join(linked.unionByName(alone), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, ["doc_id"], size, radius).select("doc_id", "fingerprint", "component_id")
+
+
+def keep_one_per_group(docs: DataFrame, size: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """The document with the smallest doc_id of every near-duplicate group, with all its columns.
+
+    Rows without doc_id stay only where their group has no other.  Rows that
+    repeat both doc_id and text are one document.
+    """
+    key = F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("null")), F.xxhash64("text"), F.length("text"))
+    keyed = docs.select("doc_id", "text", key.alias("key"))
+    best = _grouped(keyed, ["doc_id", "key"], size, radius).groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("best"))
+    rows = docs.select(key.alias("key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    # Joined and reduced on one key, so the texts are shuffled once.
+    return rows.join(best.select("best.key"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,18 @@ def test_groups_equal_all_pairs(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).collect() == []
 
 
+def test_one_document_of_each_group_stays(spark):
+    base = " ".join(f"w{i}" for i in range(400))
+    docs = documents(spark, [None, "alone here now", base, base + " end", "", "ALONE here  now", "other words altogether"])
+    docs = docs.withColumn("key", F.lit("taken"))
+    docs = docs.unionByName(docs).unionByName(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    kept = simhash.keep_one_per_group(docs.repartition(3))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 6]
+    assert kept.columns == docs.columns
+    assert simhash.keep_one_per_group(docs.where("doc_id is null")).count() == 4
+    assert simhash.keep_one_per_group(docs.limit(0)).count() == 0
+
+
 def test_hot_buckets_are_tiled(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TILE", 16)
     rng = random.Random(6)
