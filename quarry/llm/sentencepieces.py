@@ -4,15 +4,14 @@ The tokenizer's rules are compiled into one transducer over characters:
 
 * the normaliser writes a space as the visible mark and may put one in front;
 * an arc per piece reads the piece's characters and writes its id;
-* a character without a piece is written as the ids of its UTF-8 bytes, at a
-  weight that no path with a piece reaches.
+* a character without a piece is written as the ids of its UTF-8 bytes.
 
 The vocabulary was built by merging, so two pieces may only follow each other
 if merging would not have joined across their border.  The transducer's states
 remember the last piece, and arcs that break this rule do not exist.  Composing
-it with a text gives a small graph over (position, last piece).  Its shortest
-path in the tropical semiring, where weights add along a path and the minimum
-wins, is the encoding.
+it with a text gives a small graph over (position, last piece).  Forbidden
+borders weigh infinitely much in the tropical semiring, where weights add along
+a path and the minimum wins, so its shortest path is the encoding.
 
 No piece reads a mark after another character, so each path passes through
 the border state in front of every word.  Words are composed one by one and kept.
@@ -32,10 +31,9 @@ from quarry.llm.tables import corpus_table, map_texts
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-KEPT_WORDS = 300_000
+KEPT_WORDS = 500_000
 """Most words whose encodings a Python worker keeps; beyond that it starts afresh."""
 LONGEST_KEPT = 64
-BYTE_WEIGHT = 1_000_000
 
 _NO_RANK = 1 << 60
 _AS_IS = "ﬁ  Ａ\t x "
@@ -53,10 +51,10 @@ class PieceTransducer:
         self.byte_ids, self.text_of, self.prefix = byte_ids, text_of, prefix
         self.rank = {p: r for p, (_, r) in pieces.items()}
         self.id = {p: i for p, (i, _) in pieces.items()}
-        self.longest = max(map(len, pieces), default=1)
+        self.heads = {p[:n] for p in pieces for n in range(1, len(p) + 1)}
         self.inner_mark = any(MARK in p.lstrip(MARK) for p in pieces)
         self.halves: dict[str, tuple[str, str] | None] = {}
-        self._may_follow: dict[tuple[str, str], bool] = {}
+        self._may_follow: dict[str, dict[str, bool]] = {}
         self._words: dict[str, list[int]] = {}
 
     @classmethod
@@ -126,44 +124,43 @@ class PieceTransducer:
             else:
                 right_end, right = inner_right, self._made_of(right)[0]
 
-    def may_follow(self, a: str, b: str) -> bool:
-        known = self._may_follow.get((a, b))
-        if known is None:
-            if len(self._may_follow) > 4 * KEPT_WORDS:
-                self._may_follow.clear()
-            known = self._may_follow[a, b] = self._border_holds(a, b)
-        return known
-
     def shortest_path(self, text: str) -> list[int]:
-        """Compose the transducer with normalised text and return the ids on its shortest path."""
-        # states[i]: last piece -> (weight, where that piece began, the piece before it)
-        states: list[dict[str, tuple[int, int, str]]] = [{} for _ in range(len(text) + 1)]
-        states[0][""] = (0, 0, "")
-        for at in range(len(text)):
-            here = states[at]
-            if not here:
-                continue
-            if text[at] not in self.rank:
-                weight, last = min((w, last) for last, (w, _, _) in here.items())
-                states[at + 1][""] = (weight + BYTE_WEIGHT, at, last)
+        """Compose the transducer with normalised text and return the ids on its shortest path.
+
+        Merging splits the start of a text, up to any position, in one way only.
+        So one path reaches each position, and the sweep keeps its last arc.
+        """
+        size = len(text)
+        arc: list[str | None] = [None] * (size + 1)
+        begin = [0] * (size + 1)
+        arc[0] = ""
+        heads, known = self.heads, self._may_follow
+        for at in range(size):
+            last = arc[at]
+            if text[at] not in self.id:
+                arc[at + 1], begin[at + 1] = "", at
                 continue
-            for end in range(at + 1, min(len(text), at + self.longest) + 1):
+            follows = known.get(last)
+            if follows is None:
+                follows = known[last] = {}
+            for end in range(at + 1, size + 1):
                 piece = text[at:end]
-                if piece not in self.rank or not self._reachable(piece):
-                    continue
-                best = None
-                for last, (weight, _, _) in here.items():
-                    if (best is None or weight + 1 < best[0]) and (not last or self.may_follow(last, piece)):
-                        best = weight + 1, at, last
-                if best:
-                    states[end][piece] = best
+                if piece not in heads:
+                    break
+                if arc[end] is None:
+                    may = follows.get(piece)
+                    if may is None:
+                        may = follows[piece] = piece in self.id and self._reachable(piece) and (not last or self._border_holds(last, piece))
+                    if may:
+                        arc[end], begin[end] = piece, at
         ids: list[int] = []
-        at, last = len(text), min(states[-1], key=lambda p: states[-1][p][0])
+        at = size
         while at:
-            _, start, before = states[at][last]
+            start, last = begin[at], arc[at]
             ids += [self.id[last]] if last else [self.byte_ids[b] for b in reversed(text[start:at].encode())]
-            at, last = start, before
-        return ids[::-1]
+            at = start
+        ids.reverse()
+        return ids
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; an empty text has none."""
@@ -181,6 +178,7 @@ class PieceTransducer:
                 if len(word) <= LONGEST_KEPT:
                     if len(words) >= KEPT_WORDS:
                         words.clear()
+                        self._may_follow.clear()
                     words[word] = known
             ids += known
         return ids
