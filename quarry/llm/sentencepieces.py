@@ -22,6 +22,7 @@ from __future__ import annotations
 import os
 import re
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -48,14 +49,15 @@ class PieceTransducer:
     """
 
     def __init__(self, pieces: dict[str, tuple[int, int]], byte_ids: list[int], text_of: dict[int, bytes], prefix: bool = True):
-        self.byte_ids, self.text_of, self.prefix = byte_ids, text_of, prefix
+        self.byte_ids, self.prefix = byte_ids, prefix
+        self.bytes_of = pa.array([text_of.get(i, b"") for i in range(max(text_of, default=0) + 1)], pa.large_binary())
         self.rank = {p: r for p, (_, r) in pieces.items()}
         self.id = {p: i for p, (i, _) in pieces.items()}
         self.heads = {p[:n] for p in pieces for n in range(1, len(p) + 1)}
         self.inner_mark = any(MARK in p.lstrip(MARK) for p in pieces)
         self.halves: dict[str, tuple[str, str] | None] = {}
         self._may_follow: dict[str, dict[str, bool]] = {}
-        self._words: dict[str, list[int]] = {}
+        self._words: dict[str, bytes] = {}
 
     @classmethod
     def load(cls, model_file: str) -> PieceTransducer:
@@ -162,35 +164,43 @@ class PieceTransducer:
         ids.reverse()
         return ids
 
-    def encode(self, text: str) -> list[int]:
+    def _word(self, word: str) -> bytes:
+        """The ids of a mark and ``word``, as 32-bit integers."""
+        known = self._words.get(word)
+        if known is None:
+            known = np.array(self.shortest_path(MARK + word), np.int32).tobytes()
+            # A word with a mark at its end, or without characters, belongs with a mark that follows.
+            if word and len(word) <= LONGEST_KEPT and not word.endswith(MARK):
+                if len(self._words) >= KEPT_WORDS:
+                    self._words.clear()
+                    self._may_follow.clear()
+                self._words[word] = known
+        return known
+
+    def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; an empty text has none."""
         if not text:
-            return []
-        text = (MARK if self.prefix else "") + text.replace(" ", MARK)
-        if self.inner_mark:
-            return self.shortest_path(text)
-        ids: list[int] = []
-        words = self._words
-        for word in _WORD.findall(text):
-            known = words.get(word)
-            if known is None:
-                known = self.shortest_path(word)
-                if len(word) <= LONGEST_KEPT:
-                    if len(words) >= KEPT_WORDS:
-                        words.clear()
-                        self._may_follow.clear()
-                    words[word] = known
-            ids += known
-        return ids
-
-    def decode(self, ids: list[int]) -> str:
-        """The text that ids stand for.  Bytes that are not UTF-8 become U+FFFD."""
-        text = b"".join(map(self.text_of.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if self.prefix and text.startswith(" ") else text
+            return np.zeros(0, np.int32)
+        marked = (MARK if self.prefix else "") + text.replace(" ", MARK)
+        if self.inner_mark or marked[0] != MARK:
+            return np.array(self.shortest_path(marked), np.int32)
+        words = (text if self.prefix else text[1:]).split(" ")
+        try:
+            return np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.int32)
+        except KeyError:
+            return np.frombuffer(b"".join([self._word(unit[1:]) for unit in _UNIT.findall(marked)]), np.int32)
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The texts that ids stand for, text i from ids bounds[i] to bounds[i + 1].  Bytes that are not UTF-8 become U+FFFD."""
+        pieces = self.bytes_of.take(pa.array(ids))
+        data = pieces.buffers()[2]
+        data = data.to_pybytes() if data else b""
+        ends = np.frombuffer(pieces.buffers()[1], np.int64)[bounds].tolist() if len(ids) else [0] * len(bounds)
+        return [data[a + (self.prefix and data[a:a + 1] == b" " and a < b):b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
 
 
 # Marks and the characters up to the next mark.
-_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
+_UNIT = re.compile(f"{MARK}+[^{MARK}]*")
 
 _compiled: dict[bytes, PieceTransducer] = {}
 
@@ -218,8 +228,10 @@ def encode_and_decode(docs: DataFrame, model: bytes, keep: list[str] | None = No
 
     def run(column: pa.Array) -> list[pa.Array]:
         transducer = _transducer(shared.value)
-        ids = [transducer.encode(text) if text else [] for text in column.to_pylist()]
-        return [pa.array(ids, pa.list_(pa.int32())), pa.array(map(transducer.decode, ids), pa.string())]
+        ids = [transducer.encode(text) for text in column.to_pylist()]
+        bounds = np.cumsum([0, *map(len, ids)])
+        ids = np.concatenate(ids)
+        return [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)), pa.array(transducer.decode(ids, bounds), pa.string())]
 
     return map_texts(docs, run, "token_ids array<int>, decoded string", keep)
 

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -20,11 +21,11 @@ def test_equals_the_library(model):
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     ours = PieceTransducer.compile(model)
     rng = random.Random(1)
-    texts = ODD + ["".join(rng.choices("abetinor s .=-\nTHé0", k=rng.randrange(60))) for _ in range(2000)]
+    texts = ODD + ["".join(rng.choices("abetinor s .=-\nTHé0▁", k=rng.randrange(60))) for _ in range(2000)]
     for text in texts:
         ids = ours.encode(text)
-        assert ids == library.encode(text)
-        assert ours.decode(ids) == text.replace("▁", " ")
+        assert ids.tolist() == library.encode(text)
+        assert ours.decode(ids, np.array([0, len(ids)])) == [text.replace("▁", " ")]
 
 
 def test_odd_rows(spark, model):
