@@ -20,7 +20,7 @@ from quarry.llm.tables import corpus_table, map_texts
 from quarry.session import materialize
 
 WINDOW_WORDS = 10
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 """Benchmark text that one pass over the documents looks for; its index takes a few times as much memory."""
 
 

@@ -11,6 +11,7 @@ Features are the words of a text and their first letters, each counted once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -75,12 +76,23 @@ class ToxicityModel:
         return sigmoid(self.matrix(column) @ self.weights + self.bias).astype(np.float64)
 
 
-def _present(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct feature hashes of all texts, and in how many texts each stands."""
-    found = []
+def _each(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Distinct feature hashes, text by text."""
     for i in range(len(texts)):
-        found.append(np.unique(features(texts.slice(i, 1))[1]))
-    return np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        yield np.unique(features(texts.slice(i, 1))[1])
+
+
+def _common(texts: pa.Array, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Feature hashes that stand in at least ``least`` texts, and in how many.
+
+    Hashes are first counted by their top bits alone, so that the many rare ones are never held.
+    """
+    rough = np.zeros(1 << 22, np.int32)
+    for found in _each(texts):
+        np.add.at(rough, (found >> np.uint64(42)).astype(np.int64), 1)
+    likely = [found[rough[(found >> np.uint64(42)).astype(np.int64)] >= least] for found in _each(texts)]
+    hashes, count = np.unique(np.concatenate(likely), return_counts=True)
+    return hashes[count >= least], count[count >= least]
 
 
 def fit(toxic: pa.Array, unlabelled: pa.Array, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
@@ -92,19 +104,22 @@ def fit(toxic: pa.Array, unlabelled: pa.Array, prior: float, steps: int = 400, r
     start = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0, np.float32), float(np.log(prior / (1 - prior))))
     if not len(toxic) or not len(unlabelled):
         return start
-    hashes, with_it = _present(toxic)
-    others, count = _present(unlabelled)
-    at = np.minimum(np.searchsorted(others, hashes), len(others) - 1) if len(others) else np.zeros(len(hashes), np.int64)
-    usual = np.where(others[at] == hashes, count[at], 0) if len(others) else np.zeros(len(hashes))
+    hashes, with_it = _common(toxic, 3)
+    if not len(hashes):
+        return start
+    usual = np.zeros(len(hashes))
+    for found in _each(unlabelled):
+        at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
+        usual[at[hashes[at] == found]] += 1
     # Features that toxic texts have more often than chance would give, by a standard score.
     share, base = with_it / len(toxic), (usual + 1) / (len(unlabelled) + 1)
     excess = (share - base) / np.sqrt(base / len(toxic) + base / len(unlabelled))
-    excess[with_it < 3] = -1
     best = np.argsort(-excess, kind="stable")[:FEATURES]
     model = ToxicityModel(np.sort(hashes[best[excess[best] > EXCESS]]), np.zeros(0, np.float32), start.bias)
     if not len(model.hashes):
         return start
-    positive, mixed = model.matrix(toxic), model.matrix(unlabelled)
+    # Text by text, as hashing takes many times a text's memory.
+    positive, mixed = (np.concatenate([model.matrix(texts.slice(i, 1)) for i in range(len(texts))]) for texts in (toxic, unlabelled))
 
     def gradient(w: dict, _: int) -> dict:
         p, u = sigmoid(positive @ w["w"] + w["b"]), sigmoid(mixed @ w["w"] + w["b"])
