@@ -28,34 +28,22 @@ def _student_two_sided_udf():
     def student_two_sided(t: pd.Series, df: pd.Series) -> pd.Series:
         import math as _m
 
-        def betacf(a, b, x):
-            # Continued fraction of the incomplete beta function (modified Lentz).
-            tiny = 1e-300
-            qab, qap, qam = a + b, a + 1.0, a - 1.0
-            c, d = 1.0, 1.0 - qab * x / qap
-            d = tiny if abs(d) < tiny else d
-            d = 1.0 / d
-            h = d
-            for m in range(1, 10000):
-                m2 = 2 * m
-                aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-                d = 1.0 + aa * d
-                d = tiny if abs(d) < tiny else d
-                c = 1.0 + aa / c
-                c = tiny if abs(c) < tiny else c
-                d = 1.0 / d
-                h *= d * c
-                aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-                d = 1.0 + aa * d
-                d = tiny if abs(d) < tiny else d
-                c = 1.0 + aa / c
-                c = tiny if abs(c) < tiny else c
-                d = 1.0 / d
-                delta = d * c
-                h *= delta
-                if abs(delta - 1.0) < 1e-16:
-                    break
-            return h
+        def fraction(a, b, x):
+            # 1/(1 + d1/(1 + d2/(1 + ...))) with the coefficients of DLMF 8.17.23,
+            # worked out from the innermost term for a doubling number of terms.
+            def coefficient(n):
+                m = n // 2
+                top = -(a + m) * (a + b + m) if n % 2 else m * (b - m)
+                return top * x / ((a + n - 1) * (a + n))
+
+            terms, before = 32, None
+            while True:
+                value = 1.0
+                for n in range(terms, 0, -1):
+                    value = 1.0 + coefficient(n) / value
+                if before is not None and abs(value - before) <= 1e-15 * abs(value) or terms > 1_000_000:
+                    return 1.0 / value
+                terms, before = 2 * terms, value
 
         def reg_inc_beta(a, b, x):
             if x <= 0.0:
@@ -66,8 +54,8 @@ def _student_two_sided_udf():
                         + a * _m.log(x) + b * _m.log1p(-x))
             front = _m.exp(ln_front)
             if x < (a + 1.0) / (a + b + 2.0):
-                return front * betacf(a, b, x) / a
-            return 1.0 - front * betacf(b, a, 1.0 - x) / b
+                return front * fraction(a, b, x) / a
+            return 1.0 - front * fraction(b, a, 1.0 - x) / b
 
         def p_value(tv, dfv):
             if tv is None or dfv is None or tv != tv or dfv != dfv or dfv <= 0:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def norm(col) -> Column:
-    """Trimmed, lower-cased text; NULL stays NULL."""
+    """Lower-cased text without white space at its ends; NULL stays NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(c))
+    return F.lower(F.trim(c, F.lit(" \t\n\r\f\v")))
 
 
 def or_unknown(col) -> Column:

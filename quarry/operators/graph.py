@@ -57,6 +57,8 @@ def connected_components(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
         if _is_forest_of_stars(edges):
             break
         edges = materialize(_small_star(_large_star(edges)))
+    else:
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     # At the fixed point every edge points from a node to its component's root.
     roots = edges.select(F.col("b").alias("node")).distinct().join(
         edges.select(F.col("a").alias("node")), "node", "left_anti")
@@ -64,7 +66,7 @@ def connected_components(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
         roots.select("node", F.col("node").alias("component")))
 
 
-def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-13,
+def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-11,
              block: int = 10, max_blocks: int = 100) -> DataFrame:
     """(node, rank) solving the weighted PageRank equations.
 
@@ -98,7 +100,9 @@ def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-13,
         y = materialize(nxt)
         change = (y.join(prev.withColumnRenamed("y", "old"), "node")
                   .agg(F.sum(F.abs(F.col("y") - F.col("old"))) / F.sum("y")).first()[0])
-        if change is not None and change < tol:
+        if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle within {max_blocks * block} steps")
     total = y.agg(F.sum("y")).scalar()
     return y.select("node", (F.col("y") / total).alias("rank"))

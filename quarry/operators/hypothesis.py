@@ -82,6 +82,7 @@ def rank_sum(units: DataFrame, value: Column, arm_col: str = "variant",
 
     Units collapse to one row per distinct value with the count of each arm;
     a distributed prefix sum gives the control units below each value.
+    ``z`` and ``p_value`` are NULL when an arm is empty or the variance is 0.
     """
     c_arm, t_arm = arms
     per_value = (units.select(value.cast("double").alias("_v"), F.col(arm_col).alias("_arm"))
@@ -102,7 +103,7 @@ def rank_sum(units: DataFrame, value: Column, arm_col: str = "variant",
     z = F.when(var > 0, (F.col("u_stat") - n_c * n_t / 2) / F.sqrt(var))
     return agg.select(
         n_c.cast("bigint").alias("n_control"), n_t.cast("bigint").alias("n_treatment"),
-        F.when((n_c > 0) & (n_t > 0), F.col("u_stat")).alias("u_stat"),
+        F.coalesce("u_stat", F.lit(0.0)).alias("u_stat"),
         var.alias("variance"), z.alias("z"),
     ).withColumn("p_value", normal_p_two_sided("z"))
 

@@ -25,7 +25,7 @@ def profile_columns(df: DataFrame, columns: list[str] | None = None) -> DataFram
     own type.  Distinct values come from stacking (position, value as text)
     and counting distinct pairs, which avoids one expansion of the table per
     column; text is exact for integers, fixed-scale decimals, dates,
-    microsecond timestamps, booleans and strings.
+    booleans and strings, and timestamps count by their microseconds, which no time zone changes.
     """
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -39,7 +39,8 @@ def profile_columns(df: DataFrame, columns: list[str] | None = None) -> DataFram
         render(F.col(f"_hi{i}"), f.dataType.typeName()).alias("max_value")) for i, f in enumerate(fields)]
     plain = df.agg(*aggs).select("_rows", F.explode(F.array(*structs)).alias("s")).select("_rows", "s.*")
     stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i + 1).alias("position"), F.col(f.name).cast("string").alias("v"))
+        F.struct(F.lit(i + 1).alias("position"), (
+            F.unix_micros(f.name) if f.dataType.typeName() == "timestamp" else F.col(f.name)).cast("string").alias("v"))
         for i, f in enumerate(fields)])).alias("s")).select("s.position", "s.v")
     distinct = (stacked.where(F.col("v").isNotNull()).distinct()
                 .groupBy("position").agg(F.count(F.lit(1)).alias("distinct_values")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -139,8 +141,10 @@ def daily_slice_etl(spark: SparkSession, data_dir: str, days: list | None = None
     feed, messages = load(spark, data_dir, "feed_actions"), load(spark, data_dir, "messages")
     if days:
         wanted = [F.lit(d).cast("date") for d in days]
-        feed = feed.where(utc_date("ts").isin(*wanted))
-        messages = messages.where(utc_date("ts").isin(*wanted))
+        # The plain range reaches the Parquet scan; the day test keeps gaps between the days out.
+        at = sorted(dt.datetime.fromisoformat(str(d)).replace(tzinfo=dt.timezone.utc) for d in days)
+        in_days = (F.col("ts") >= F.lit(at[0])) & (F.col("ts") < F.lit(at[-1] + dt.timedelta(days=1))) & utc_date("ts").isin(*wanted)
+        feed, messages = feed.where(in_days), messages.where(in_days)
     measures = user_day_measures(feed, messages)
     dim = app_user_dim(load(spark, data_dir, "app_users")).select(
         "user_id", or_unknown(F.col("gender")).alias("gender"), or_unknown(norm("os")).alias("os"),

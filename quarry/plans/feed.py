@@ -93,9 +93,8 @@ def top_posts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def _user_post(spark, data_dir) -> DataFrame:
-    """Valid distinct feed rows of known posts, reduced to (post, user) grain."""
-    posts = load(spark, data_dir, "posts").select("post_id").where(F.col("post_id").isNotNull()).distinct()
-    rows = valid_feed(load(spark, data_dir, "feed_actions")).join(posts, "post_id", "left_semi")
+    """Valid distinct feed rows, reduced to (post, user) grain before any join, so a viral post is spread by user."""
+    rows = valid_feed(load(spark, data_dir, "feed_actions"))
     return (rows.groupBy("post_id", "user_id")
             .agg(F.count_if(_is("view")).alias("views"), F.count_if(_is("like")).alias("likes")))
 

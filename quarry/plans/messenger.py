@@ -38,8 +38,8 @@ def reply_times(spark: SparkSession, data_dir: str, chunk_seconds: int = 86_400)
     """The receiver's next message back to the sender, strictly later.
 
     Messages of a pair are cut into time chunks so no ordered window holds
-    more than one chunk of a busy pair.  Inside a chunk a range frame that
-    starts one microsecond after the row finds the earliest later message
+    more than one chunk of a busy pair.  Inside a chunk a range frame over
+    the messages at least one microsecond after the row finds the earliest later message
     from each side; a small per-pair-chunk table carries the earliest
     message of each side in the chunks that follow.
     """
@@ -50,10 +50,11 @@ def reply_times(spark: SparkSession, data_dir: str, chunk_seconds: int = 86_400)
     pair = ["user_a", "user_b"]
     chunks = msgs.groupBy(*pair, "_chunk").agg(F.min(F.when(from_a, F.col("_us"))).alias("_ca"),
                                                F.min(F.when(~from_a, F.col("_us"))).alias("_cb"))
-    later = Window.partitionBy(*pair).orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
+    # Both frames run from the latest message back, so each row adds to a running minimum.
+    later = Window.partitionBy(*pair).orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.select(*pair, "_chunk", F.min("_ca").over(later).alias("_later_a"),
                            F.min("_cb").over(later).alias("_later_b"))
-    w = Window.partitionBy(*pair, "_chunk").orderBy("_us").rangeBetween(1, Window.unboundedFollowing)
+    w = Window.partitionBy(*pair, "_chunk").orderBy(-F.col("_us")).rangeBetween(Window.unboundedPreceding, -1)
     rows = msgs.join(chunks, [*pair, "_chunk"])
     nxt_a = F.coalesce(F.min(F.when(from_a, F.col("_us"))).over(w), F.col("_later_a"))
     nxt_b = F.coalesce(F.min(F.when(~from_a, F.col("_us"))).over(w), F.col("_later_b"))

@@ -173,7 +173,9 @@ def revenue_mean_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rank_sum(_units(spark, data_dir), F.col("revenue"))
+    """Mann-Whitney test of revenue per user; every statistic is NULL when an arm is empty or all values are equal."""
+    test = rank_sum(_units(spark, data_dir), F.col("revenue"))
+    return test.select(*(F.when(F.col("variance") > 0, F.col(c)).alias(c) if c in ("u_stat", "variance") else c for c in test.columns))
 
 
 def ctr_ratio_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +267,9 @@ def required_sample_size(spark: SparkSession, data_dir: str, lifts=LIFTS) -> Dat
         F.struct(F.lit("conversion").alias("metric"),
                  F.when(F.col("converted"), 1.0).otherwise(0.0).alias("value")),
         F.struct(F.lit("revenue").alias("metric"), F.col("revenue").cast("double").alias("value")))).alias("s"))
-    return sample_sizes(values.select("s.metric", "s.value"), lifts)
+    # A NULL value per metric changes no statistic, but keeps the metric in the report when there are no control users.
+    metrics = spark.range(1).select(F.explode(F.array(F.lit("conversion"), F.lit("revenue"))).alias("metric"), F.lit(None).cast("double").alias("value"))
+    return sample_sizes(values.select("s.metric", "s.value").unionByName(metrics), lifts)
 
 
 FUNNEL = ("page_view", "add_to_cart", "purchase")
