@@ -11,6 +11,7 @@ from quarry.functions.stats import safe_div
 from quarry.functions.text import norm, or_unknown
 from quarry.functions.timecols import floor_instant, month_start, utc_date, week_start
 from quarry.plans.inputs import activity, app_user_dim, distinct_messages, load, user_days, valid_feed
+from quarry.session import materialize
 from quarry.sources.sinks import output_dir, write_table
 
 
@@ -161,8 +162,8 @@ def daily_slice_etl(spark: SparkSession, data_dir: str, days: list | None = None
               .agg(*[F.sum(m).cast("bigint").alias(m) for m in _MEASURES])
               .select(*SLICE_COLUMNS))
     path = out_dir or output_dir(spark, "daily_slice_etl", data_dir)
-    write_table(slices, path, partition_by=["event_date"], replace="partitions")
-    written = spark.read.schema(slices.schema).parquet(path).select(*SLICE_COLUMNS)
+    # A run over all days replaces the table, so days that have left the logs leave it too.
+    written = write_table(slices, path, "event_date", keep_other_partitions=bool(days))
     if days:
         written = written.where(F.col("event_date").isin(*[F.lit(d).cast("date") for d in days]))
     return written
@@ -212,7 +213,7 @@ def metric_anomaly_alerts(spark: SparkSession, data_dir: str, slice_seconds: int
         F.when(full, q1 - k * iqr).alias("lower"), F.when(full, q3 + k * iqr).alias("upper"))
     out = out.withColumn("is_alert", F.coalesce(
         (F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")), F.lit(False)))
-    out = out.select(*ANOMALY_COLUMNS)
+    out = materialize(out.select(*ANOMALY_COLUMNS))
     path = out_dir or output_dir(spark, "metric_anomaly_alerts", data_dir)
     write_table(out.where("is_alert"), path)
     return out

@@ -32,13 +32,11 @@ def daily_engagement(rows: DataFrame) -> DataFrame:
 def feed_daily_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily feed report written as a table partitioned by event_date.
 
-    A re-run replaces exactly the days it computes (dynamic partition
-    overwrite); the table is returned as written.
+    A re-run replaces the table; it is returned as written.
     """
     daily = daily_engagement(valid_feed(load(spark, data_dir, "feed_actions")))
     path = out_dir or output_dir(spark, "feed_daily_report", data_dir)
-    write_table(daily.select(*DAILY_REPORT_COLUMNS), path, partition_by=["event_date"], replace="partitions")
-    return spark.read.schema(daily.select(*DAILY_REPORT_COLUMNS).schema).parquet(path).select(*DAILY_REPORT_COLUMNS)
+    return write_table(daily.select(*DAILY_REPORT_COLUMNS), path, "event_date")
 
 
 def period_change(daily: DataFrame, metrics: list[str], lags=(1, 7)) -> DataFrame:

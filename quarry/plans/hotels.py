@@ -146,10 +146,7 @@ def merge_latest(spark: SparkSession, target: str, changes: DataFrame, version:
     of booking_id that the changes touch are rewritten, as a new version.
     """
     merge_latest_by_key(spark, target, changes, "booking_id", "updated_at", HOTEL_BOOKINGS, version=version)
-    current = read_current(spark, target, HOTEL_BOOKINGS)
-    if current is None:
-        return spark.createDataFrame([], HOTEL_BOOKINGS)
-    return current.select(*BOOKING_COLUMNS)
+    return read_current(spark, target, HOTEL_BOOKINGS).select(*BOOKING_COLUMNS)
 
 
 def hotel_bookings_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -179,3 +176,31 @@ def hotel_revpar(spark: SparkSession, data_dir: str) -> DataFrame:
                     safe_div("room_nights", F.when(available > 0, available)).alias("occupancy"),
                     safe_div("room_revenue", "room_nights").alias("adr"),
                     safe_div("room_revenue", F.when(available > 0, available)).alias("revpar")))
+
+
+def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms and revenue on the books at each month's start, by hotel and month of arrival, against a year before.
+
+    A booking is on the books from the first month start after it was made until
+    it arrives or is cancelled.
+    """
+    stays = _current(spark, data_dir, "hotel_id", "booked_on", "arrival_date", "status_date", "adr", *_NIGHTS)
+    last = F.when(~F.col("is_canceled"), F.col("arrival_date")).when(
+        F.col("status_date").isNotNull(), F.least("arrival_date", "status_date"))
+    stays = stays.select("hotel_id", "adr", nights().alias("_n"), F.trunc("arrival_date", "month").alias("arrival_month"),
+                         F.add_months(F.trunc("booked_on", "month"), 1).alias("_first"), F.trunc(last, "month").alias("_last"))
+    months = F.sequence("_first", "_last", F.expr("interval 1 month"))
+    booked = stays.where((F.col("_first") <= F.col("_last")) & F.col("arrival_month").isNotNull()).withColumn(
+        "snapshot_date", F.explode(months))
+    key = ["hotel_id", "snapshot_date", "arrival_month"]
+    pace = booked.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("bookings"), F.sum("_n").cast("bigint").alias("room_nights"),
+        F.sum(F.col("adr") * F.col("_n")).cast("decimal(38,2)").alias("revenue"))
+    # Each row also stands for the year after, so the comparison needs no second pass over the bookings.
+    now = F.struct(*key, "bookings", "room_nights", "revenue", F.lit(None).cast("bigint").alias("before"))
+    later = F.struct("hotel_id", *(F.add_months(c, 12).alias(c) for c in key[1:]), F.lit(None).cast("bigint").alias("bookings"),
+                     F.lit(None).cast("bigint").alias("room_nights"), F.lit(None).cast("decimal(38,2)").alias("revenue"),
+                     F.col("room_nights").alias("before"))
+    both = pace.select(F.explode(F.array(now, later)).alias("r")).select("r.*").groupBy(*key).agg(
+        *(F.max(c).alias(c) for c in ("bookings", "room_nights", "revenue")), F.max("before").alias("room_nights_last_year"))
+    return both.where("bookings is not null").withColumn("pace_change", safe_div("room_nights", "room_nights_last_year") - 1)

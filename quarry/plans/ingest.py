@@ -31,12 +31,9 @@ def _split(df: DataFrame, checks) -> tuple[DataFrame, DataFrame]:
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
-def _publish(spark, clean: DataFrame, bad: DataFrame, base: str, partition_by=(), columns=None) -> DataFrame:
+def _publish(clean: DataFrame, bad: DataFrame, base: str, partition_by: str | None, columns: list[str]) -> DataFrame:
     write_table(bad, f"{base}/quarantine")
-    write_table(clean, f"{base}/clean", partition_by=partition_by,
-                replace="partitions" if partition_by else "all")
-    out = spark.read.schema(clean.schema).parquet(f"{base}/clean")
-    return out.select(*(columns or clean.columns))
+    return write_table(clean, f"{base}/clean", partition_by).select(*columns)
 
 
 FEED_COLUMNS = ["user_id", "post_id", "action", "ts", "received_at", "os", "app_version", "event_date"]
@@ -54,7 +51,7 @@ def feed_actions_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     raw = read_table(spark, data_dir, "feed_actions")
     clean, bad = clean_feed_actions(raw)
     base = out_dir or output_dir(spark, "feed_actions_ingest", data_dir)
-    return _publish(spark, clean, bad, base, ["event_date"], FEED_COLUMNS)
+    return _publish(clean, bad, base, "event_date", FEED_COLUMNS)
 
 
 MESSAGE_COLUMNS = ["msg_id", "user_id", "receiver_id", "ts", "received_at", "os", "chars", "is_self", "event_date"]
@@ -73,7 +70,7 @@ def clean_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def messages_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     clean, bad = clean_messages(read_table(spark, data_dir, "messages"))
     base = out_dir or output_dir(spark, "messages_ingest", data_dir)
-    return _publish(spark, clean, bad, base, ["event_date"], MESSAGE_COLUMNS)
+    return _publish(clean, bad, base, "event_date", MESSAGE_COLUMNS)
 
 
 USER_COLUMNS = ["user_id", "signup_at", "gender", "age", "age_valid", "country", "city", "os", "source", "exp_group"]
@@ -88,7 +85,7 @@ def app_users_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
              .withColumn("age", F.when(valid_age, F.col("age")))
              .withColumn("country", norm("country")).withColumn("os", norm("os")))
     base = out_dir or output_dir(spark, "app_users_ingest", data_dir)
-    return _publish(spark, users.select(*USER_COLUMNS), bad, base, (), USER_COLUMNS)
+    return _publish(users.select(*USER_COLUMNS), bad, base, None, USER_COLUMNS)
 
 
 LINE_COLUMNS = ["order_id", "line_no", "customer_id", "ordered_at", "status", "product_id", "brand", "quantity",
@@ -115,4 +112,4 @@ def clean_purchase_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def purchase_lines_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     clean, bad = clean_purchase_lines(read_table(spark, data_dir, "purchase_lines"))
     base = out_dir or output_dir(spark, "purchase_lines_ingest", data_dir)
-    return _publish(spark, clean, bad, base, ["order_month"], LINE_COLUMNS)
+    return _publish(clean, bad, base, "order_month", LINE_COLUMNS)

@@ -85,12 +85,18 @@ def messenger_pagerank(spark: SparkSession, data_dir: str, damping: float = 0.85
 def reply_rate_by_day(spark: SparkSession, data_dir: str, within_seconds: int = 3600) -> DataFrame:
     """Messenger responsiveness per UTC day a message was sent: messages,
     those answered at all, those answered within ``within_seconds``, and the
-    exact median reply time of the answered ones."""
+    median reply time of the answered ones in whole seconds begun.
+
+    Replies are counted per second first, so the median is taken over at most
+    one count for each second of the log, however many messages a day has."""
     replies = reply_times(spark, data_dir)
-    return (replies.groupBy(utc_date("ts").alias("event_date"))
-            .agg(F.count(F.lit(1)).alias("messages"), F.count("reply_seconds").alias("replied"),
-                 F.count_if(F.col("reply_seconds") <= within_seconds).alias("replied_within"),
-                 F.percentile("reply_seconds", 0.5).alias("median_reply_seconds"))
+    per_second = replies.groupBy(utc_date("ts").alias("event_date"), F.floor("reply_seconds").alias("_second")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("reply_seconds") <= within_seconds).alias("_within"))
+    return (per_second.groupBy("event_date")
+            .agg(F.sum("_n").alias("messages"),
+                 F.coalesce(F.sum(F.when(F.col("_second").isNotNull(), F.col("_n"))), F.lit(0)).alias("replied"),
+                 F.sum("_within").alias("replied_within"),
+                 F.percentile("_second", 0.5, F.col("_n")).alias("median_reply_seconds"))
             .select("event_date", "messages", "replied", "replied_within",
                     safe_div("replied", "messages").alias("reply_rate"),
                     safe_div("replied_within", "messages").alias("reply_within_rate"), "median_reply_seconds"))

@@ -48,8 +48,7 @@ def customer_mart(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days:
         F.datediff(asof, "last_order_date").cast("int").alias("days_since_last"),
         (F.col("last_order_date").isNull() | (F.col("last_order_date") < F.date_sub(asof, days - 1))).alias("is_lapsed"))
     path = out_dir or output_dir(spark, "customer_mart", data_dir)
-    write_table(mart, path)
-    return spark.read.schema(mart.schema).parquet(path).select(*MART_COLUMNS)
+    return write_table(mart, path).select(*MART_COLUMNS)
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +128,10 @@ def rfm_segments(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Data
 def abc_classes(spark: SparkSession, data_dir: str, cuts=(0.8, 0.95)) -> DataFrame:
     per = _lines(spark, data_dir).groupBy("product_id").agg(
         F.sum("revenue").cast("decimal(38,4)").alias("revenue")).withColumn("_one", F.lit(1))
+    # The order lines are read once; the total and the ranks come from the stored products.
+    per = materialize(per)
     total = per.agg(F.sum("revenue")).scalar()
-    ranked = prefix_sums(per, "revenue", ["revenue", "_one"], descending=True, tiebreak=["product_id"])
+    ranked = prefix_sums(per, "revenue", ["revenue", "_one"], descending=True, tiebreak=["product_id"], reuse_input=False)
     tot = total.cast("double")
     share = F.when(tot != 0, F.col("revenue").cast("double") / tot)
     before = F.when(tot != 0, F.col("revenue_before").cast("double") / tot)

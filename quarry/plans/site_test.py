@@ -6,16 +6,18 @@ treatment minus control; tests are two-sided.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import salted_hash
 from quarry.functions.stats import Z_80, Z_975, normal_p_two_sided, safe_div
-from quarry.functions.text import norm
+from quarry.functions.text import json_object, json_text, norm
+from quarry.functions.timecols import utc_date
 from quarry.operators.bootstrap import bootstrap_summary, poisson_bootstrap
 from quarry.operators.hypothesis import (CONTROL, TREATMENT, holm, rank_sum, ratio_delta, two_proportion,
                                          welch, welch_test)
 from quarry.plans.inputs import load
+from quarry.session import materialize
 from quarry.sources.sinks import output_dir, write_table
 
 HORIZON_HOURS = 48
@@ -355,14 +357,57 @@ def experiment_readout(spark: SparkSession, data_dir: str, out_dir: str | None =
     next stage reads the written table."""
     base = out_dir or output_dir(spark, "experiment_readout", data_dir)
     cleaned = clean_exposures(spark, data_dir)
-    write_table(cleaned, f"{base}/clean_exposures")
-    cleaned = spark.read.schema(cleaned.schema).parquet(f"{base}/clean_exposures")
+    cleaned = write_table(cleaned, f"{base}/clean_exposures")
     check = srm(cleaned)
-    write_table(check, f"{base}/sample_ratio_check")
-    check = spark.read.schema(check.schema).parquet(f"{base}/sample_ratio_check")
+    check = write_table(check, f"{base}/sample_ratio_check")
     units = metrics(cleaned, load(spark, data_dir, "site_events"))
-    write_table(units, f"{base}/unit_metrics")
-    units = spark.read.schema(units.schema).parquet(f"{base}/unit_metrics")
+    units = write_table(units, f"{base}/unit_metrics")
     result = readout(units, F.coalesce(check.select("srm_flag").scalar(), F.lit(False)))
-    write_table(result, f"{base}/readout")
-    return spark.read.schema(result.schema).parquet(f"{base}/readout").select(*READOUT_COLUMNS)
+    return write_table(result, f"{base}/readout").select(*READOUT_COLUMNS)
+
+
+GUARDRAIL_COLUMNS = ["metric", "n_control", "n_treatment", "mean_control", "mean_treatment", "diff", "rel_lift", "t_stat",
+                     "df", "p_value", "harmed"]
+
+
+def experiment_guardrails(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether the new page costs page views or carts: a Welch test of each, written beside the readout."""
+    units = materialize(_units(spark, data_dir))
+    values = {"page_views": F.col("page_views"), "cart_rate": (F.col("carts") > 0).cast("int")}
+    views, carts = (welch_test(units, value).withColumn("metric", F.lit(name)) for name, value in values.items())
+    out = views.unionByName(carts)
+    out = out.withColumn("rel_lift", F.try_divide("diff", "mean_control")).withColumn(
+        "harmed", F.coalesce((F.col("diff") < 0) & (F.col("p_value") < 0.05), F.lit(False)))
+    base = out_dir or output_dir(spark, "experiment_readout", data_dir)
+    return write_table(out.select(*GUARDRAIL_COLUMNS), f"{base}/guardrails")
+
+
+def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, buyers and revenue by the referral source and campaign that last brought the buyer in.
+
+    A touch is a page view with a source other than ``direct``.  A purchase goes
+    to its user's latest earlier touch, or to ``direct``.  Windows hold one
+    user's events of one day; a small table of days carries older touches on, so
+    a user with very many events is not one task's work.
+    """
+    events = load(spark, data_dir, "site_events").where(F.col("event_id").isNotNull()).dropDuplicates(["event_id"])
+    events = events.where(F.col("event_type").isin("page_view", "purchase"))
+    props = json_object("props")
+    events = events.select("event_id", "user_id", "event_type", "amount", F.unix_micros("ts").alias("at"), utc_date("ts").alias("day"),
+                           json_text(props, "ref").alias("ref"), json_text(props, "campaign").alias("campaign"))
+    is_touch = (F.col("event_type") == "page_view") & (F.col("ref") != "direct") & F.col("user_id").isNotNull()
+    events = events.withColumn("touch", F.when(is_touch, F.struct("at", "event_id", "ref", "campaign")))
+    events = events.where((F.col("event_type") == "purchase") | F.col("touch").isNotNull())
+    before = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("user_id", "day").agg(F.max("touch").alias("touch")).select(
+        "user_id", "day", F.max("touch").over(before).alias("older"))
+    earlier = Window.partitionBy("user_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    bought = events.withColumn("today", F.max("touch").over(earlier)).where(F.col("event_type") == "purchase")
+    credit = F.coalesce("today", "older")
+    out = bought.join(days, ["user_id", "day"], "left").select(
+        "user_id", "amount", F.coalesce(credit["ref"], F.lit("direct")).alias("ref"), credit["campaign"].alias("campaign"))
+    out = out.groupBy("ref", "campaign").agg(
+        F.count(F.lit(1)).alias("purchases"), F.countDistinct("user_id").alias("buyers"),
+        F.sum(F.coalesce("amount", F.lit(0))).cast("decimal(38,2)").alias("revenue"))
+    # One row per source and campaign, so the total is taken over a small table.
+    return out.withColumn("revenue_share", safe_div("revenue", F.sum("revenue").over(Window.partitionBy(F.lit(1)))))

@@ -7,5 +7,5 @@ SELECT CAST(timezone('UTC', ts) AS DATE) AS event_date, CAST(count(*) AS BIGINT)
        CAST(count(secs) AS BIGINT) AS replied, CAST(count(*) FILTER (WHERE secs <= 3600) AS BIGINT) AS replied_within,
        count(secs)::DOUBLE / count(*) AS reply_rate,
        (count(*) FILTER (WHERE secs <= 3600))::DOUBLE / count(*) AS reply_within_rate,
-       quantile_cont(secs, 0.5) AS median_reply_seconds
+       quantile_cont(floor(secs), 0.5) AS median_reply_seconds
 FROM r GROUP BY 1

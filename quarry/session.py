@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -34,14 +36,16 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    It is the folder named by ``spark.checkpoint.dir``.  When the session has
-    none, the warehouse folder is used and registered as the checkpoint folder,
-    so ``DataFrame.checkpoint()`` works in every session.
+    It is the folder named by ``spark.checkpoint.dir``.  A local session that has
+    none uses the warehouse folder; on a cluster that could be a folder of one
+    machine, so there the setting is required.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         base = configured.rstrip("/")
+    elif not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     else:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_quarry"
     if sc.getCheckpointDir() is None:

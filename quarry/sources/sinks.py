@@ -1,19 +1,26 @@
 """Writing result tables.
 
-Tables are folders of Parquet files.  ``replace="all"`` swaps the whole table;
-``replace="partitions"`` uses dynamic partition overwrite, so a re-run replaces
-only the partitions (days, months) present in the new rows and never
-duplicates them.
+A table is a folder with one subfolder of Parquet files per run.  A run never
+touches the files of another: the current table is the last run that finished,
+or, for a table kept by partition, the last such run of each partition.  So a
+re-run replaces rows without deleting any, and one that died half-way leaves
+the table as it was.  Old runs may be removed at any time by whoever owns the
+folder.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from quarry.session import shared_dir
 
+RUN = "run"
+
 
 def output_dir(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
     """Default location of a job's tables.
@@ -27,18 +34,41 @@ def output_dir(spark: SparkSession, job: str, data_dir: str | None = None) -> st
     return f"{base.rstrip('/')}/{job}/{tag}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple | list = (),
-                replace: str = "all", fmt: str = "parquet") -> str:
+def subfolders(spark: SparkSession, root: str, kind: str, finished: bool = False) -> list[tuple[str, str]]:
+    """(value, path) of the folders ``<kind>=<value>`` in ``root``, by value; on request only those whose write finished."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    top = path(root)
+    fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [s.getPath() for s in (fs.listStatus(top) if fs.exists(top) else []) if s.getPath().getName().startswith(f"{kind}=")]
+    return sorted((p.getName().partition("=")[2], p.toString()) for p in found if not finished or fs.exists(path(p, "_SUCCESS")))
+
+
+def write_table(df: DataFrame, path: str, partition_by: str | None = None, keep_other_partitions: bool = False) -> DataFrame:
+    """Write ``df`` as a new run of the table at ``path`` and return the table as it now stands.
+
+    With ``keep_other_partitions`` the run replaces only the values of
+    ``partition_by`` that it holds.
+    """
     if partition_by:
         # Rebalance: adaptive execution sizes the write tasks per partition
         # value, splitting a large day and merging small ones, so each
         # partition folder gets a few right-sized files.
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.format(fmt).mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-        if replace == "partitions":
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.save(path)
-    return path
+        writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    else:
+        writer = df.write
+    writer.parquet(f"{path.rstrip('/')}/{RUN}={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    return read_written(df.sparkSession, path, df.schema, partition_by if keep_other_partitions else None)
+
 
+def read_written(spark: SparkSession, path: str, schema: T.StructType, kept_by: str | None = None) -> DataFrame:
+    """The current rows of a table that ``write_table`` keeps; ``kept_by`` names the partitions that runs replace one by one."""
+    runs = [folder for _, folder in subfolders(spark, path, RUN, finished=True)]
+    if kept_by:
+        latest = {value: folder for run in runs for value, folder in subfolders(spark, run, kept_by)}
+        folders = list(latest.values())
+    else:
+        folders = runs[-1:]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema)
+    return (reader.option("basePath", path) if kept_by else reader).parquet(*folders).select(*schema.names)

@@ -1,99 +1,91 @@
 """Versioned, hash-bucketed tables for keyed merges.
 
-Rows live under ``<root>/version=<n>/bucket=<b>/`` with ``b`` a hash bucket
-of the key.  A merge writes version n + 1 holding only the buckets its change
-rows touch; the current table is, per bucket, the highest committed version
-that holds it.  A job therefore never overwrites files it reads, a failed
-merge (no ``_SUCCESS``) is ignored by readers, and the work of a merge is
-proportional to the buckets it touches, not to the whole table.
+Rows live under ``<root>/version=<n>.<buckets>.<attempt>/bucket=<b>/`` with
+``b`` a hash bucket of the key.  A merge writes version n + 1 holding only the
+buckets its change rows touch; the current table is, per bucket, the highest
+committed version that holds it.  A job therefore never overwrites files it
+reads, and every attempt has a folder of its own: one that died half-way (no
+``_SUCCESS``) is ignored and is not in the way of the next.
+
+The number of buckets follows the size of the table, so a small batch rewrites
+a small part of a large table.  Once the table has outgrown its buckets, the
+next merge rewrites it whole with more of them.
 """
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VERSION, BUCKET = "version", "bucket"
-
-
-def jvm_path(spark: SparkSession, path: str):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-
-
-def _fs(spark: SparkSession, path: str):
-    jpath = jvm_path(spark, path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+from quarry.operators.dedup import latest_per_key
+from quarry.sources.sinks import subfolders
 
-
-def _dirs(fs, jpath, prefix: str) -> list[tuple[int, object]]:
-    out = []
-    if not fs.exists(jpath):
-        return out
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix + "="):
-            tail = name.split("=", 1)[1]
-            if tail.isdigit():
-                out.append((int(tail), status.getPath()))
-    return out
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    fs, jpath = _fs(spark, root)
-    return sorted(v for v, p in _dirs(fs, jpath, VERSION)
-                  if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+VERSION, BUCKET = "version", "bucket"
+BUCKET_BYTES = 128 << 20
 
 
-def current_paths(spark: SparkSession, root: str) -> dict[int, str]:
-    """Per bucket, the folder of the highest committed version holding it.
+@dataclass
+class Snapshot:
+    """The current state of a table: its last version, bucket count, and the folder and bytes of each bucket."""
 
-    The listing is table metadata: at most one entry per bucket and version.
-    """
-    fs, _ = _fs(spark, root)
-    latest: dict[int, str] = {}
-    for v in committed_versions(spark, root):
-        for b, p in _dirs(fs, jvm_path(spark, f"{root.rstrip('/')}/{VERSION}={v}"), BUCKET):
-            latest[b] = p.toString()
-    return latest
+    version: int
+    buckets: int
+    paths: dict[int, str]
+    size: int
 
 
-def read_current(spark: SparkSession, root: str, schema, buckets: list[int] | None = None) -> DataFrame | None:
-    paths = current_paths(spark, root)
-    chosen = [p for b, p in sorted(paths.items()) if buckets is None or b in buckets]
-    if not chosen:
-        return None
-    return spark.read.schema(schema).parquet(*chosen)
+def current_snapshot(spark: SparkSession, root: str) -> Snapshot:
+    """List the table's folders: metadata, at most one entry per bucket and version."""
+    names = [(*name.split("."), path) for name, path in subfolders(spark, root, VERSION, finished=True)]
+    version, buckets, latest = 0, 0, {}
+    for version, count, _, path in sorted((int(v), int(n), attempt, path) for v, n, attempt, path in names):
+        if count != buckets:  # a version with a new bucket count holds the whole table
+            buckets, latest = count, {}
+        latest |= {int(b): folder for b, folder in subfolders(spark, path, BUCKET)}
+    top = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = sum(fs.getContentSummary(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p)).getLength() for p in latest.values())
+    return Snapshot(version, buckets, latest, size)
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def read_current(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The current rows; none when nothing has been merged yet."""
+    paths = current_snapshot(spark, root).paths
+    return spark.read.schema(schema).parquet(*paths.values()) if paths else spark.createDataFrame([], schema)
 
 
 def merge_latest_by_key(spark: SparkSession, root: str, changes: DataFrame, key: str, version_col: str,
-                        schema, buckets: int = 64, version: int | None = None) -> int:
+                        schema, version: int | None = None, bucket_bytes: int = BUCKET_BYTES) -> int:
     """Merge ``changes`` so each key keeps its row with the greatest
     ``version_col``; returns the version written (or skipped when ``version``
     is given and already committed, which makes a replayed batch a no-op).
 
-    Only the touched buckets are read and rewritten.  ``buckets`` must stay
-    the same for the life of the table.
+    Only the touched buckets are read and rewritten, unless their mean size has
+    passed twice ``bucket_bytes``.
     """
-    from quarry.operators.dedup import latest_per_key
-    done = committed_versions(spark, root)
-    target = version if version is not None else (done[-1] + 1 if done else 1)
-    if target in done:
+    now = current_snapshot(spark, root)
+    target = now.version + 1 if version is None else version
+    if target <= now.version:
         return target
     cols = [f.name for f in schema.fields]
-    tagged = changes.select(*cols).where(F.col(key).isNotNull()).withColumn(BUCKET, bucket_of(key, buckets))
-    # The distinct bucket numbers of a batch: at most ``buckets`` values.
-    touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
-    if not touched:
-        return target
-    rows = tagged
-    cur = read_current(spark, root, schema, touched)
-    if cur is not None:
-        rows = cur.select(*cols).withColumn(BUCKET, bucket_of(key, buckets)).unionByName(tagged)
-    merged = latest_per_key(rows, [key], version_col)
-    (merged.hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET)
-     .parquet(f"{root.rstrip('/')}/{VERSION}={target}"))
+    rows = changes.select(*cols).where(F.col(key).isNotNull())
+    grown = now.size > 2 * bucket_bytes * now.buckets
+    buckets = max(1, 2 * now.size // bucket_bytes) if grown or not now.buckets else now.buckets
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    if grown:
+        kept = list(now.paths.values())
+    else:
+        # The distinct bucket numbers of a batch: at most ``buckets`` values.
+        touched = [r[0] for r in rows.select(bucket).distinct().collect()]
+        if not touched:
+            return target
+        kept = [now.paths[b] for b in touched if b in now.paths]
+    if kept:
+        rows = spark.read.schema(schema).parquet(*kept).unionByName(rows)
+    merged = latest_per_key(rows, [key], version_col).withColumn(BUCKET, bucket)
+    merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(
+        f"{root.rstrip('/')}/{VERSION}={target}.{buckets}.{uuid.uuid4().hex}")
     return target
