@@ -18,8 +18,7 @@ from quarry.session import materialize
 from quarry.functions.timecols import utc_date
 from quarry.plans.inputs import current_bookings, line_revenue, load, shop_lines, valid_feed
 
-# Columns that reveal the outcome and must not be features.
-LEAKING = ("is_canceled", "reservation_status", "status_date", "updated_at")
+# The outcome and what reveals it (reservation_status, status_date, updated_at) are no features.
 CATEGORICAL = ("hotel_id", "meal", "country", "market_segment", "distribution_channel", "reserved_room_type",
                "deposit_type", "customer_type")
 NUMERIC = ("lead_time", "stays_in_weekend_nights", "stays_in_week_nights", "adults", "children", "babies",
@@ -62,14 +61,18 @@ SEGMENT_FEATURES = ("recency_days", "orders", "revenue", "brands")
 
 def customer_kmeans(spark: SparkSession, data_dir: str, k: int = 5, as_of: str = "2026-04-30",
                     seed: int = 7) -> DataFrame:
-    """k-means segments of shoppers with at least one order, on standardised
-    log recency, log orders, log revenue and distinct brands."""
-    lines = shop_lines(load(spark, data_dir, "purchase_lines")).where(F.col("customer_id").isNotNull())
-    shoppers = load(spark, data_dir, "shoppers").select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    per = lines.join(shoppers, "customer_id", "left_semi").groupBy("customer_id").agg(
-        F.datediff(F.lit(as_of).cast("date"), F.max(utc_date("ordered_at"))).alias("recency_days"),
-        F.countDistinct("order_id").alias("orders"), F.sum(line_revenue()).cast("double").alias("revenue"),
-        F.countDistinct("brand").alias("brands"))
+    """k-means segments of all registered shoppers, on standardised log recency,
+    log orders, log revenue and log distinct brands up to ``as_of``.  Recency counts
+    from the last order, or from the registration of those who never ordered."""
+    today = F.lit(as_of).cast("date")
+    lines = shop_lines(load(spark, data_dir, "purchase_lines")).where(utc_date("ordered_at") <= today)
+    shoppers = load(spark, data_dir, "shoppers").where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max(utc_date("registered_at")).alias("_since"))
+    per = lines.groupBy("customer_id").agg(
+        F.max(utc_date("ordered_at")).alias("_last"), F.countDistinct("order_id").alias("orders"),
+        F.sum(line_revenue()).cast("double").alias("revenue"), F.countDistinct("brand").alias("brands"))
+    per = shoppers.join(per, "customer_id", "left").fillna(0, ["orders", "revenue", "brands"]).withColumn(
+        "recency_days", F.greatest(F.coalesce(F.datediff(today, F.coalesce("_last", "_since")), F.lit(0)), F.lit(0)))
     feats = per.select("customer_id", *SEGMENT_FEATURES,
                        *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(f"_{c}") for c in SEGMENT_FEATURES])
     assembled = VectorAssembler(inputCols=[f"_{c}" for c in SEGMENT_FEATURES], outputCol="raw").transform(feats)
@@ -78,6 +81,17 @@ def customer_kmeans(spark: SparkSession, data_dir: str, k: int = 5, as_of: str =
     return model.transform(scaled).select("customer_id", F.col("segment").cast("int"), *SEGMENT_FEATURES)
 
 
+def dense_ids(df: DataFrame, column: str) -> DataFrame:
+    """(<column>, <column>_no): the distinct ids numbered from 0, part by part, for models that need 32-bit ids."""
+    ids = materialize(df.select(column).distinct().withColumn("_part", F.spark_partition_id()))
+    # One row per part, so a single ordering of them stays small.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
+    number = F.col("_first") + F.row_number().over(Window.partitionBy("_part").orderBy(column)) - 1
+    return ids.join(F.broadcast(parts), "_part").select(column, number.cast("int").alias(f"{column}_no"))
+
+
 def post_recommendations(spark: SparkSession, data_dir: str, k: int = 10, like_weight: float = 4.0,
                          seed: int = 11) -> DataFrame:
     """Top-k unseen posts per user from implicit-feedback ALS.
@@ -87,13 +101,16 @@ def post_recommendations(spark: SparkSession, data_dir: str, k: int = 10, like_w
     while unseen posts remain are asked again, for four times as many, until
     every user has k unseen posts or all of them.
     """
-    rows = valid_feed(load(spark, data_dir, "feed_actions"), distinct_rows=False)
+    rows = valid_feed(load(spark, data_dir, "feed_actions"))
     posts = load(spark, data_dir, "posts").select("post_id").where(F.col("post_id").isNotNull()).distinct()
-    inter = (rows.join(posts, "post_id", "left_semi").groupBy("user_id", "post_id")
+    # Summed per user and post first, so that the rows of a viral post meet the posts one per user.
+    inter = (rows.groupBy("user_id", "post_id")
              .agg((F.count_if(F.col("action") == "view") + F.lit(like_weight) * F.count_if(F.col("action") == "like"))
-                  .cast("float").alias("strength")))
-    # ALS factors are keyed by 32-bit ids; a larger id fails the fit loudly.
+                  .cast("float").alias("strength")).join(posts, "post_id", "left_semi"))
     inter = materialize(inter)
+    user_ids, post_ids = materialize(dense_ids(inter, "user_id")), materialize(dense_ids(inter, "post_id"))
+    inter = materialize(inter.join(user_ids, "user_id").join(post_ids, "post_id").select(
+        F.col("user_id_no").alias("user_id"), F.col("post_id_no").alias("post_id"), "strength"))
     als = ALS(userCol="user_id", itemCol="post_id", ratingCol="strength", implicitPrefs=True, rank=16, maxIter=10,
               regParam=0.05, alpha=1.0, seed=seed, coldStartStrategy="drop", nonnegative=True)
     model = als.fit(inter)
@@ -126,4 +143,5 @@ def post_recommendations(spark: SparkSession, data_dir: str, k: int = 10, like_w
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
-    return out.select("user_id", F.col("rank").cast("int"), "post_id", F.col("score").cast("double"))
+    out = out.select(F.col("user_id").alias("user_id_no"), F.col("post_id").alias("post_id_no"), F.col("rank").cast("int"), "score")
+    return out.join(user_ids, "user_id_no").join(post_ids, "post_id_no").select("user_id", "rank", "post_id", F.col("score").cast("double"))
