@@ -46,7 +46,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 KEPT_WORDS = 500_000
 """Most words whose ids a Python worker keeps; beyond that it starts afresh."""
 
-_SLOTS = 4096
+_SLOTS = 1024
 _OUTCOMES = 18
 _GAIN = 6
 _SURE = 3
