@@ -1,21 +1,24 @@
 """Compressed storage of token ids.
 
-Ids are coded by a range coder in blocks of at most BLOCK ids.  A block can be
+Ids are coded by a range coder in blocks of about BLOCK ids.  A block can be
 read alone: its model starts afresh, and a CRC-32 guards its bytes.  Before each
 id the model predicts from three contexts:
 
 * order 2: the id that last followed the two ids before;
 * order 1: the id that last followed the id before;
-* order 0: how common each magnitude of ids is.
-
-The coder is told which prediction is right, or else the id's magnitude and
-then its offset.  The chances of these outcomes are mixed from two adaptive
-tables, one chosen by how often the order-2 prediction has held in its context
-and one by the same for order 1.
-
-Blocks are coded side by side, one numpy lane each, so Python takes one step
-for an id of every block.  They are stored as rows of a Parquet table, each with
-whole documents; that works on any store and survives lost executors.
+* order 0: how common each range of ids is.
+
+The coder is told which prediction is right, or else the id's range and then its
+place in it.  Three adaptive tables give the chances of these outcomes: by how
+often the order-2 prediction has held in its context, by the same for order 1,
+and over all contexts.  Each weighs as much as its own chances for what came
+lately were good.  All of this is integer arithmetic, so that every machine
+reads what any other wrote.
+
+A block is cut into lanes of consecutive ids, each with a range coder of its own
+but with the same model.  Python takes one numpy step for an id of every lane.
+Blocks are stored as rows of a Parquet table, each with whole documents; that
+works on any store and survives lost executors.
 """
 
 from __future__ import annotations
@@ -35,181 +38,197 @@ from tokenizers import Tokenizer
 
 from quarry.llm import bytetext
 from quarry.llm.tables import corpus_table
+from quarry.llm.words import join_words, split_words
 from quarry.session import shared_dir
 
-BLOCK = 4096
-LANES = 1024
-"""Most blocks that are coded side by side."""
+BLOCK = 1 << 20
+LANES = 2048
+LEAST_STEPS = 512
+"""Fewest ids of a lane in a block that has more than one."""
 MOST_IDS = (1 << 16) - 1
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 KEPT_WORDS = 500_000
 """Most words whose ids a Python worker keeps; beyond that it starts afresh."""
 
-_SLOTS = 1024
-_OUTCOMES = 18
-_GAIN = 6
+_SPACE = "Ġ"
+"""How byte-level vocabularies write a space."""
 _SURE = 3
-_LOW = np.uint64(0xFFFF)
-_16 = np.uint64(16)
-
-
-# Column k of weights @ _SUMS is the sum of the weights before outcome k.  float32 holds these sums exactly.
-_SUMS = np.triu(np.ones((_OUTCOMES, _OUTCOMES + 1), np.float32), 1)
-_EACH = np.ones(_OUTCOMES, np.float32)
+_PAIR_BITS = 18
+_CHANCE_BITS = 12
+_REFRESH = 8
+_31, _32, _CHANCE = np.uint64(31), np.uint64(32), np.uint64(_CHANCE_BITS)
+_LOW31, _LOW32 = np.uint64(2**31 - 1), np.uint64(2**32 - 1)
+_WHOLE = np.uint64(2**63 - 1)
+
+# Outcomes 0 and 1 say that the order-2 or order-1 prediction is right.  The others are ranges of ids: four of equal
+# length between neighbouring powers of two.
+_sizes = [1 << max(0, power - 2) for power in range(16) for _ in range(min(4, 1 << power))]
+_OUTCOMES = len(_sizes) + 2
+_FIRST = np.array([0, 0, *np.cumsum([0, *_sizes[:-1]])])
+_BITS = np.array([0, 0, *(size.bit_length() - 1 for size in _sizes)], np.uint64)
+_RANGE = np.repeat(np.arange(2, _OUTCOMES), _sizes)
 
 
 class _Model:
-    """The adaptive state of all lanes."""
+    """The adaptive state of a block."""
 
     def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
-        self.slots, self.rows, self.cells = self.lane * _SLOTS, self.lane * (_SURE + 1), self.lane * (_OUTCOMES + 1)
-        # Per context slot the id that came last, times four, plus how often it has held, up to _SURE.
-        self.memory = [np.zeros(lanes * _SLOTS, np.int32) for _ in range(2)]
-        self.counts = [np.ones((lanes * (_SURE + 1), _OUTCOMES), np.float32) for _ in range(2)]
+        # Per context the id that came last, times four, plus how often it has held, up to _SURE.
+        self.after_pair, self.after_one = np.zeros(1 << _PAIR_BITS, np.int64), np.zeros(1 << 16, np.int64)
         self.last = self.second = np.zeros(lanes, np.int64)
-
-    def predict(self) -> tuple[list[np.ndarray], np.ndarray]:
-        """The order-2 and order-1 ids, and the cumulated weights of all outcomes."""
-        self.slot = [self.slots + ((self.second * 40503 + self.last * 30011 >> 3) & _SLOTS - 1), self.slots + (self.last * 2654435 & _SLOTS - 1)]
-        found = [memory.take(slot) for memory, slot in zip(self.memory, self.slot)]
-        self.trust = [f & _SURE for f in found]
-        self.guessed = [f >> 2 for f in found]
-        self.row = [self.rows + trust for trust in self.trust]
-        weights = self.counts[0].take(self.row[0], axis=0)
-        weights += self.counts[1].take(self.row[1], axis=0)
-        return self.guessed, weights @ _SUMS
-
-    def interval(self, sums: np.ndarray, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cell = self.cells + outcome
-        below = sums.take(cell)
-        return below.astype(np.uint64), (sums.take(cell + 1) - below).astype(np.uint64)
-
-    def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
-        for k in range(2):
-            self.counts[k].reshape(-1)[self.row[k] * _OUTCOMES + outcome] += _GAIN
-            self.memory[k][self.slot[k]] = ids * 4 + np.minimum(self.trust[k] + 1, _SURE) * (self.guessed[k] == ids)
+        self.counts = np.ones((_SURE + 1, _SURE + 1, _OUTCOMES), np.int64)
+        self.recent: list[np.ndarray] = []
+        self.chances: list[np.ndarray] = []
+        self.mix()
+
+    def mix(self) -> None:
+        """Set the share of the coder's span that each outcome gets in each context."""
+        merits = [1, 1, 1]
+        if self.recent:
+            seen = np.bincount(np.concatenate(self.recent), minlength=self.counts.size).reshape(self.counts.shape)
+            merits = [int((seen * chance).sum()) ** 4 for chance in self.chances]
+            self.counts += seen
+            self.recent.clear()
+        tables = [self.counts.sum(axis, keepdims=True) for axis in (1, 0, (0, 1))]
+        self.chances = [(table << 16) // table.sum(2, keepdims=True) + 1 for table in tables]
+        mixed = sum(chance * (merit * 256 // sum(merits)) for chance, merit in zip(self.chances, merits))
+        sums = mixed.cumsum(2).reshape(-1, _OUTCOMES)
+        # Every outcome gets one unit at least.
+        ends = sums * ((1 << _CHANCE_BITS) - _OUTCOMES) // sums[:, -1:] + np.arange(1, _OUTCOMES + 1)
+        widths = np.diff(ends, prepend=0)
+        self.below, self.width = (ends - widths).ravel().astype(np.uint64), widths.ravel().astype(np.uint64)
+        self.widths = widths.ravel()
+
+    def predict(self) -> None:
+        """Look up the order-2 and order-1 ids, and the context's first cell in the tables of shares."""
+        self.slot = ((self.second << 16 | self.last) * 0x1E3779B1 >> 24) & (1 << _PAIR_BITS) - 1
+        by_pair, by_one = self.after_pair.take(self.slot), self.after_one.take(self.last)
+        self.trust = by_pair & _SURE, by_one & _SURE
+        self.guessed = by_pair >> 2, by_one >> 2
+        self.context = self.trust[0] * (_SURE + 1) + self.trust[1]
+
+    def learn(self, ids: np.ndarray, cell: np.ndarray) -> bool:
+        """Take in what came; True if the shares have changed."""
+        for memory, slot, trust, guessed in zip((self.after_pair, self.after_one), (self.slot, self.last), self.trust, self.guessed):
+            memory[slot] = ids * 4 + np.minimum(trust + 1, _SURE) * (guessed == ids)
         self.last, self.second = ids, self.last
+        self.recent.append(cell)
+        if len(self.recent) < _REFRESH:
+            return False
+        self.mix()
+        return True
 
 
-def encode_lanes(ids: np.ndarray) -> list[bytes]:
-    """Code each row of a (lanes, steps) array of ids by itself."""
+def encode_lanes(ids: np.ndarray) -> list[np.ndarray]:
+    """Code a (lanes, steps) array of ids; returns the 32-bit words of each lane."""
     lanes, steps = ids.shape
     model = _Model(lanes)
-    words = np.zeros((lanes, 2 * steps + 2), np.uint32)
-    flat, used = words.reshape(-1), model.lane * words.shape[1]
-    low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**32 - 1, np.uint64)
-
-    def settle() -> None:
-        """Write the 16-bit words that are certain, but for a carry; at most one per lane."""
-        done = np.flatnonzero(span <= _LOW)
+    words = np.zeros((lanes, steps + 2), np.uint64)
+    start = np.arange(lanes) * words.shape[1]
+    flat, used = words.reshape(-1), start.copy()
+    low, span = np.zeros(lanes, np.uint64), np.full(lanes, _WHOLE)
+    for now in np.ascontiguousarray(ids.T):
+        model.predict()
+        outcome = np.where(model.guessed[0] == now, 0, np.where(model.guessed[1] == now, 1, _RANGE.take(now)))
+        cell = model.context * _OUTCOMES + outcome
+        unit = span >> _CHANCE
+        low += unit * model.below.take(cell)
+        span = unit * model.width.take(cell) >> _BITS.take(outcome)
+        low += span * ((now - _FIRST.take(outcome)) * (outcome > 1)).view(np.uint64)
+        # Write the words that are certain, but for a carry; at most one per lane.
+        done = np.flatnonzero(span <= _LOW31)
         lows, at = low.take(done), used.take(done)
-        flat[at] = lows >> _16
+        flat[at] = lows >> _31
         used[done] = at + 1
-        low[done] = (lows & _LOW) << _16
-        span[done] = span.take(done) << _16
-
-    columns = np.ascontiguousarray(ids.T)
-    magnitudes = np.frexp((columns + 1).astype(np.float64))[1].astype(np.int64) - 1
-    for now, size in zip(columns, magnitudes):
-        guessed, sums = model.predict()
-        outcome = np.where(guessed[0] == now, 0, np.where(guessed[1] == now, 1, size + 2))
-        below, width = model.interval(sums, outcome)
-        unit = span // sums[:, -1].astype(np.uint64)
-        low += unit * below
-        span = unit * width
-        settle()
-        spelt = size * (outcome > 1)
-        span >>= spelt.astype(np.uint64)
-        low += span * ((now + 1 - (1 << size)) * (outcome > 1)).astype(np.uint64)
-        settle()
-        model.learn(now, outcome)
-    for _ in range(2):
-        flat[used] = low >> _16
-        used += 1
-        low = (low & _LOW) << _16
-    while (carry := words >> 16).any():
-        words &= 0xFFFF
+        low[done] = (lows & _LOW31) << _32
+        span[done] = span.take(done) << _32
+        model.learn(now, cell)
+    # One more word is enough to name a number within the span that is left.
+    flat[used] = low + _LOW31 >> _31
+    while (carry := words >> _32).any():
+        words &= _LOW32
         words[:, :-1] += carry[:, 1:]
-    return [row[:n].astype("<u2").tobytes() for row, n in zip(words, used - model.lane * words.shape[1])]
+    return [row[:n].astype("<u4") for row, n in zip(words, (used + 1 - start).tolist())]
 
 
-def decode_lanes(blocks: list[bytes], steps: int) -> np.ndarray:
+def decode_lanes(coded: list[np.ndarray], steps: int) -> np.ndarray:
     """The (lanes, steps) array of ids that ``encode_lanes`` coded."""
-    lanes = len(blocks)
+    lanes = len(coded)
     model = _Model(lanes)
-    words = np.zeros((lanes, max(map(len, blocks)) // 2 + 1), np.uint64)
-    for i, block in enumerate(blocks):
-        words[i, :len(block) // 2] = np.frombuffer(block, "<u2")
+    words = np.zeros((lanes, max(map(len, coded)) + 4), np.uint64)
+    for row, lane in zip(words, coded):
+        row[1:len(lane) + 1] = lane
+    # The coder looks at 63 bits, so the words it takes in begin one bit early.
+    words = (words[:, :-1] << _31 | words[:, 1:] >> np.uint64(1)) & _LOW32
+    flat, at = words.reshape(-1), np.arange(lanes) * words.shape[1] + 2
+    code, span = words[:, 0] << _32 | words[:, 1], np.full(lanes, _WHOLE)
     out = np.zeros((steps, lanes), np.int64)
-    flat, at = words.reshape(-1), model.lane * words.shape[1] + 2
-    code, span = words[:, 0] << _16 | words[:, 1], np.full(lanes, 2**32 - 1, np.uint64)
-
-    def refill() -> None:
-        done = np.flatnonzero(span <= _LOW)
-        place = at.take(done)
-        code[done] = code.take(done) << _16 | flat.take(place)
-        at[done] = place + 1
-        span[done] = span.take(done) << _16
-
+    cells = np.arange(model.widths.size)
+    cell_at = np.repeat(cells, model.widths)
     for step in range(steps):
-        guessed, sums = model.predict()
-        total = sums[:, -1]
-        unit = span // total.astype(np.uint64)
-        target = np.minimum((code // unit).astype(np.float32), total - 1)
-        outcome = ((sums[:, 1:] <= target[:, None]).astype(np.float32) @ _EACH).astype(np.int64)
-        below, width = model.interval(sums, outcome)
-        code -= unit * below
-        span = unit * width
-        refill()
-        size = np.maximum(outcome - 2, 0)
-        span >>= size.astype(np.uint64)
-        offset = np.minimum((code // span).astype(np.int64), (1 << size) - 1)
-        code -= span * offset.astype(np.uint64)
-        refill()
-        now = np.where(outcome == 0, guessed[0], np.where(outcome == 1, guessed[1], offset + (1 << size) - 1))
+        model.predict()
+        unit = span >> _CHANCE
+        cell = cell_at.take((model.context << _CHANCE_BITS) + (code // unit).view(np.int64))
+        outcome = cell - model.context * _OUTCOMES
+        code -= unit * model.below.take(cell)
+        span = unit * model.width.take(cell) >> _BITS.take(outcome)
+        place = code // span
+        code -= span * place
+        done = np.flatnonzero(span <= _LOW31)
+        places = at.take(done)
+        code[done] = code.take(done) << _32 | flat.take(places)
+        at[done] = places + 1
+        span[done] = span.take(done) << _32
+        now = np.where(outcome > 1, _FIRST.take(outcome) + place.view(np.int64), np.where(outcome == 0, *model.guessed))
         out[step] = now
-        model.learn(now, outcome)
+        if model.learn(now, cell):
+            cell_at = np.repeat(cells, model.widths)
     return out.T
 
 
+def _shape(count: int) -> tuple[int, int, int]:
+    """Blocks, lanes a block, and ids a lane for so many ids."""
+    blocks = max(1, round(count / BLOCK))
+    size = -(-count // blocks)
+    lanes = min(LANES, max(1, size // LEAST_STEPS))
+    return blocks, lanes, -(-size // lanes)
+
+
 def pack(ids: np.ndarray) -> bytes:
-    """Code ids in blocks of equal length: ids, then per group of LANES blocks their sizes, checksums and bytes.
+    """Code ids in blocks of equal length: their count, then per block its checksum, its lanes' sizes in words, and the words.
 
-    Numbers are little-endian.  The last block is filled up with zeros.
+    Numbers are little-endian, of four bytes but for the count's eight.  The last block is filled up with zeros.
     """
     if len(ids) and ids.max() >= MOST_IDS:
         raise ValueError(f"ids must be below {MOST_IDS}")
-    blocks = max(1, -(-len(ids) // BLOCK))
-    steps = -(-len(ids) // blocks)
-    table = np.zeros(blocks * steps, np.int64)
-    table[:len(ids)] = ids
-    table = table.reshape(blocks, steps)
     out = [np.array([len(ids)], "<u8").tobytes()]
-    for first in range(0, blocks if steps else 0, LANES):
-        coded = encode_lanes(table[first:first + LANES])
-        out += [np.array([*map(len, coded)], "<u4").tobytes(), np.array([*map(zlib.crc32, coded)], "<u4").tobytes(), *coded]
+    if len(ids):
+        blocks, lanes, steps = _shape(len(ids))
+        table = np.zeros(blocks * lanes * steps, np.int64)
+        table[:len(ids)] = ids
+        for block in table.reshape(blocks, lanes, steps):
+            coded = encode_lanes(block)
+            data = np.concatenate([np.array([*map(len, coded)], "<u4"), *coded]).tobytes()
+            out += [np.array([zlib.crc32(data)], "<u4").tobytes(), data]
     return b"".join(out)
 
 
 def unpack(data: bytes) -> np.ndarray:
     """The ids of ``pack``; a damaged block raises ValueError."""
     count = int(np.frombuffer(data, "<u8", 1)[0])
-    blocks = max(1, -(-count // BLOCK))
-    steps, at, parts = -(-count // blocks), 8, []
-    for first in range(0, blocks if steps else 0, LANES):
-        lanes = min(LANES, blocks - first)
-        sizes, sums = np.frombuffer(data, "<u4", 2 * lanes, at).reshape(2, lanes).tolist()
-        at += 8 * lanes
-        coded = []
-        for size, checksum in zip(sizes, sums):
-            coded.append(data[at:at + size])
-            at += size
-            if zlib.crc32(coded[-1]) != checksum or len(coded[-1]) != size:
-                raise ValueError("a block of token ids is damaged")
-        parts.append(decode_lanes(coded, steps).ravel())
-    return np.concatenate(parts)[:count] if parts else np.zeros(0, np.int64)
+    if not count:
+        return np.zeros(0, np.int64)
+    blocks, lanes, steps = _shape(count)
+    words, at, parts = np.frombuffer(data[8:len(data) // 4 * 4], "<u4"), 0, []
+    for _ in range(blocks):
+        checksum, sizes = words[at:at + 1], words[at + 1:at + 1 + lanes]
+        end = at + 1 + lanes + int(sizes.sum())
+        if end > len(words) or zlib.crc32(words[at + 1:end].tobytes()) != checksum[0]:
+            raise ValueError("a block of token ids is damaged")
+        parts.append(decode_lanes(np.split(words[at + 1 + lanes:end], np.cumsum(sizes)[:-1]), steps).ravel())
+        at = end
+    return np.concatenate(parts)[:count]
 
 
 class WordTokenizer:
@@ -223,42 +242,48 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
+        self.begins_word = np.zeros(MOST_IDS, bool)
+        self.begins_word[[i for piece, i in self.tokenizer.get_vocab().items() if piece[0] == _SPACE and i < MOST_IDS]] = True
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.uint32).astype("<u2").tobytes() if max(e.ids, default=0) < MOST_IDS else self._too_large()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_apart(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space in front, from one text of them all: ids that begin with a space begin a word."""
+        if not words:
+            return []
+        data = self._encode([" " + " ".join(words)])[0]
+        starts = np.flatnonzero(self.begins_word.take(np.frombuffer(data, "<u2"))) * 2
+        return [data[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(data)], strict=True)]
+
     @staticmethod
     def _too_large() -> bytes:
         raise ValueError(f"ids must be below {MOST_IDS}")
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian 16-bit integers."""
-        # The first word has no space in front, so a space marks it among the others.
-        split = [[" " + (w := t.split(" "))[0], *w[1:]] for t in texts]
-        out: list[bytes | None] = [self._join(words) for words in split]
-        left = [i for i, ids in enumerate(out) if ids is None]
-        fresh = {w for i in left for w in split[i]} - self.known.keys()
+        words, places, bounds = split_words(texts)
+        # The first word of a text has no space in front, so a space marks it among the others.
+        firsts = [" " + words[i] for i in places[bounds[:-1]].tolist()]
+        places[bounds[:-1]] = np.arange(len(words), len(words) + len(firsts))
+        words += firsts
+        fresh = [w for w in words if w not in self.known]
         if len(self.known) + len(fresh) > KEPT_WORDS:
             self.known.clear()
-            fresh = {w for i in left for w in split[i]}
+            fresh = words
         # A word that is empty or has white space at an end may belong with a space beside it.
         alone = [w for w in fresh if (bare := w.removeprefix(" ")) and not bare[0].isspace() and not bare[-1].isspace()]
-        self.known.update(zip(alone, self._encode([w[1:] if w[0] == " " else " " + w for w in alone])))
-        for i in left:
-            out[i] = self._join(split[i])
-        whole = [i for i in left if out[i] is None]
-        for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
+        firsts, others = [w for w in alone if w[0] == " "], [w for w in alone if w[0] != " "]
+        self.known.update(zip(firsts, self._encode([w[1:] for w in firsts])))
+        self.known.update(zip(others, self._encode_apart(others)))
+        out = join_words([*map(self.known.get, words)], places, bounds)
+        whole = [i for i, ids in enumerate(out) if ids is None]
+        for i, ids in zip(whole, self._encode(texts.take(pa.array(whole, pa.int64())).to_pylist())):
             out[i] = ids
         return out
 
-    def _join(self, words: list[str]) -> bytes | None:
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            return None
-
 
 _tokenizers: dict[str, WordTokenizer] = {}
 
@@ -302,11 +327,11 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_I
         for batch in batches:
             _, offsets = bytetext.utf8(batch.column("text"))
             for a, b in bytetext.groups(offsets):
-                coded = _tokenizer(shared.value).encode(batch.column("text").slice(a, b - a).to_pylist())
+                coded = _tokenizer(shared.value).encode(batch.column("text").slice(a, b - a))
                 held += [c + end for c in coded]
                 doc_ids += batch.column("doc_id").slice(a, b - a).to_pylist()
                 size += sum(map(len, coded)) // 2
-                if size >= BLOCK * LANES:
+                if size >= BLOCK:
                     yield row()
                     size = 0
         if held:

@@ -3,11 +3,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.token_blocks import TOKENIZER_FILE, WordTokenizer, pack, read_tokens, stored_tokens, unpack, write_tokens
+from quarry.llm.token_blocks import BLOCK, TOKENIZER_FILE, WordTokenizer, pack, read_tokens, stored_tokens, unpack, write_tokens
 from tests.conftest import data_root
 from tests.llm.rows import documents
 
@@ -21,7 +22,7 @@ def tokenizer_file():
 
 def test_ids_round_trip():
     rng = np.random.default_rng(1)
-    for size in (0, 1, 2, 4095, 4096, 4097, 30000):
+    for size in (0, 1, 2, 1023, 1024, 1025, 30000, BLOCK + BLOCK // 2 + 3):
         for ids in (rng.integers(0, 65535, size), rng.integers(0, 3, size), np.zeros(size, np.int64), np.full(size, 65534),
                     np.minimum(rng.zipf(1.3, size), 50256)):
             assert np.array_equal(unpack(pack(ids)), ids)
@@ -44,7 +45,7 @@ def test_words_can_be_encoded_apart(tokenizer_file):
     library.encode_special_tokens = True
     rng = random.Random(3)
     texts = [t for t in ODD if t is not None] + ["".join(rng.choices(["a", "B", "'s", "'", " ", " ", "\n", "1", ".", "é", "\x1c", "\x85", "　", "\0"], k=rng.randrange(25))) for _ in range(4000)]
-    for text, ids in zip(texts, ours.encode(texts)):
+    for text, ids in zip(texts, ours.encode(pa.array(texts))):
         assert np.frombuffer(ids, "<u2").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
