@@ -15,7 +15,8 @@ def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     split = pc.split_pattern(texts, " ")
     coded = split.flatten().dictionary_encode()
     bounds = split.offsets.to_numpy().astype(np.int64)
-    return coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64), bounds - bounds[0]
+    # By way of numpy, which makes strings many times faster than to_pylist.
+    return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().astype(np.int64), bounds - bounds[0]
 
 
 def join_words(found: list[bytes | None], places: np.ndarray, bounds: np.ndarray) -> list[bytes | None]:
