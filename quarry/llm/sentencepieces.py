@@ -21,7 +21,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -29,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import corpus_table, map_texts
+from quarry.llm.words import join_words, split_words
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
@@ -37,8 +40,8 @@ KEPT_WORDS = 500_000
 LONGEST_KEPT = 64
 
 _NO_RANK = 1 << 60
-_AS_IS = "ﬁ  Ａ\t x "
-"""Text that a normaliser with rules of its own would change."""
+_NOWHERE: dict[str, dict] = {}
+"""Target of the arcs that do not exist."""
 
 
 class PieceTransducer:
@@ -53,10 +56,14 @@ class PieceTransducer:
         self.bytes_of = pa.array([text_of.get(i, b"") for i in range(max(text_of, default=0) + 1)], pa.large_binary())
         self.rank = {p: r for p, (_, r) in pieces.items()}
         self.id = {p: i for p, (i, _) in pieces.items()}
-        self.heads = {p[:n] for p in pieces for n in range(1, len(p) + 1)}
+        automaton = ahocorasick.Automaton()
+        for piece in pieces:
+            automaton.add_word(piece, (len(piece) - 1, piece))
+        automaton.make_automaton()
+        self.found_in = automaton.iter
         self.inner_mark = any(MARK in p.lstrip(MARK) for p in pieces)
         self.halves: dict[str, tuple[str, str] | None] = {}
-        self._may_follow: dict[str, dict[str, bool]] = {}
+        self._after: dict[str, dict[str, dict]] = {"": {}}
         self._words: dict[str, bytes] = {}
 
     @classmethod
@@ -132,35 +139,29 @@ class PieceTransducer:
         Merging splits the start of a text, up to any position, in one way only.
         So one path reaches each position, and the sweep keeps its last arc.
         """
-        size = len(text)
-        arc: list[str | None] = [None] * (size + 1)
-        begin = [0] * (size + 1)
-        arc[0] = ""
-        heads, known = self.heads, self._may_follow
-        for at in range(size):
-            last = arc[at]
-            if text[at] not in self.id:
-                arc[at + 1], begin[at + 1] = "", at
-                continue
-            follows = known.get(last)
-            if follows is None:
-                follows = known[last] = {}
-            for end in range(at + 1, size + 1):
-                piece = text[at:end]
-                if piece not in heads:
-                    break
-                if arc[end] is None:
-                    may = follows.get(piece)
-                    if may is None:
-                        may = follows[piece] = piece in self.id and self._reachable(piece) and (not last or self._border_holds(last, piece))
-                    if may:
-                        arc[end], begin[end] = piece, at
+        arc: list[str | None] = [None] * (len(text) + 1)
+        # The state at each position: which pieces may follow there.  After bytes any may.
+        states = [self._after[""]] * (len(text) + 1)
+        # Longer pieces come first at each position.
+        for end, (before_end, piece) in self.found_in(text):
+            if arc[end + 1] is None:
+                state = states[end - before_end]
+                target = state.get(piece)
+                if target is None:
+                    last = arc[end - before_end]
+                    may = self._reachable(piece) and (not last or self._border_holds(last, piece))
+                    target = state[piece] = self._after.setdefault(piece, {}) if may else _NOWHERE
+                if target is not _NOWHERE:
+                    arc[end + 1], states[end + 1] = piece, target
         ids: list[int] = []
-        at = size
+        at = len(text)
         while at:
-            start, last = begin[at], arc[at]
-            ids += [self.id[last]] if last else [self.byte_ids[b] for b in reversed(text[start:at].encode())]
-            at = start
+            if last := arc[at]:
+                ids.append(self.id[last])
+                at -= len(last)
+            else:
+                at -= 1
+                ids += [self.byte_ids[b] for b in reversed(text[at].encode())]
         ids.reverse()
         return ids
 
@@ -168,12 +169,12 @@ class PieceTransducer:
         """The ids of a mark and ``word``, as 32-bit integers."""
         known = self._words.get(word)
         if known is None:
-            known = np.array(self.shortest_path(MARK + word), np.int32).tobytes()
+            known = array("i", self.shortest_path(MARK + word)).tobytes()
             # A word with a mark at its end, or without characters, belongs with a mark that follows.
             if word and len(word) <= LONGEST_KEPT and not word.endswith(MARK):
                 if len(self._words) >= KEPT_WORDS:
                     self._words.clear()
-                    self._may_follow.clear()
+                    self._after = {"": {}}
                 self._words[word] = known
         return known
 
@@ -190,6 +191,18 @@ class PieceTransducer:
         except KeyError:
             return np.frombuffer(b"".join([self._word(unit[1:]) for unit in _UNIT.findall(marked)]), np.int32)
 
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """Token ids of each text as 32-bit integers; no text may be null."""
+        if self.inner_mark or not self.prefix:
+            return [self.encode(text).tobytes() for text in texts.to_pylist()]
+        words, places, bounds = split_words(texts)
+        # Words that hold a mark, or have one beside them for lack of characters, are left to ``encode``.
+        found = [self._words.get(word) or (self._word(word) if word and MARK not in word else None) for word in words]
+        out = join_words(found, places, bounds)
+        for i in [i for i, ids in enumerate(out) if ids is None]:
+            out[i] = self.encode(texts[i].as_py()).tobytes()
+        return out
+
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         """The texts that ids stand for, text i from ids bounds[i] to bounds[i + 1].  Bytes that are not UTF-8 become U+FFFD."""
         pieces = self.bytes_of.take(pa.array(ids))
@@ -228,9 +241,9 @@ def encode_and_decode(docs: DataFrame, model: bytes, keep: list[str] | None = No
 
     def run(column: pa.Array) -> list[pa.Array]:
         transducer = _transducer(shared.value)
-        ids = [transducer.encode(text) for text in column.to_pylist()]
-        bounds = np.cumsum([0, *map(len, ids)])
-        ids = np.concatenate(ids)
+        coded = transducer.encode_all(column.fill_null(""))
+        bounds = np.cumsum([0, *map(len, coded)]) // 4
+        ids = np.frombuffer(b"".join(coded), np.int32)
         return [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)), pa.array(transducer.decode(ids, bounds), pa.string())]
 
     return map_texts(docs, run, "token_ids array<int>, decoded string", keep)
