@@ -49,7 +49,9 @@ MOST_IDS = (1 << 16) - 1
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 KEPT_WORDS = 500_000
-"""Most words whose ids a Python worker keeps; beyond that it starts afresh."""
+"""Most words whose ids a Python worker keeps; beyond that it keeps those of the texts at hand."""
+TEXT_BYTES = 8 << 20
+"""Texts are tokenized in groups of about this many bytes, so that a word is looked up once for many uses."""
 
 _SPACE = "Ġ"
 """How byte-level vocabularies write a space."""
@@ -271,8 +273,7 @@ class WordTokenizer:
         words += firsts
         fresh = [w for w in words if w not in self.known]
         if len(self.known) + len(fresh) > KEPT_WORDS:
-            self.known.clear()
-            fresh = words
+            self.known = {w: self.known[w] for w in words if w in self.known}
         # A word that is empty or has white space at an end may belong with a space beside it.
         alone = [w for w in fresh if (bare := w.removeprefix(" ")) and not bare[0].isspace() and not bare[-1].isspace()]
         firsts, others = [w for w in alone if w[0] == " "], [w for w in alone if w[0] != " "]
@@ -326,7 +327,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_I
         size = 0
         for batch in batches:
             _, offsets = bytetext.utf8(batch.column("text"))
-            for a, b in bytetext.groups(offsets):
+            for a, b in bytetext.groups(offsets, TEXT_BYTES):
                 coded = _tokenizer(shared.value).encode(batch.column("text").slice(a, b - a))
                 held += [c + end for c in coded]
                 doc_ids += batch.column("doc_id").slice(a, b - a).to_pylist()
