@@ -48,9 +48,9 @@ LEAST_STEPS = 512
 MOST_IDS = (1 << 16) - 1
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
-KEPT_WORDS = 500_000
+KEPT_WORDS = 300_000
 """Most words whose ids a Python worker keeps; beyond that it keeps those of the texts at hand."""
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 2 << 20
 """Texts are tokenized in groups of about this many bytes, so that a word is looked up once for many uses."""
 
 _SPACE = "Ġ"
