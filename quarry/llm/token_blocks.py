@@ -237,13 +237,14 @@ class WordTokenizer:
     """A byte-level tokenizer that keeps the ids of words it has met.
 
     Such a tokenizer never joins across a single space between two other
-    characters, so the parts of a text between them can be encoded apart.
+    characters, so the parts of a text between them can be encoded apart.  Only
+    added tokens that hold or take in spaces do; with those, texts stay whole.
     """
 
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
+        self.joins = any(" " in t.content or t.lstrip or t.rstrip for t in self.tokenizer.get_added_tokens_decoder().values())
         self.begins_word = np.zeros(MOST_IDS, bool)
         self.begins_word[[i for piece, i in self.tokenizer.get_vocab().items() if piece[0] == _SPACE and i < MOST_IDS]] = True
         self.known: dict[str, bytes] = {}
@@ -266,6 +267,8 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian 16-bit integers."""
+        if self.joins:
+            return self._encode(texts.to_pylist())
         words, places, bounds = split_words(texts)
         # The first word of a text has no space in front, so a space marks it among the others.
         firsts = [" " + words[i] for i in places[bounds[:-1]].tolist()]

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from quarry.llm.token_blocks import BLOCK, TOKENIZER_FILE, WordTokenizer, pack, read_tokens, stored_tokens, unpack, write_tokens
 from tests.conftest import data_root
@@ -42,13 +42,24 @@ def test_words_can_be_encoded_apart(tokenizer_file):
     with open(tokenizer_file, encoding="utf-8") as file:
         ours = WordTokenizer(file.read())
     library = Tokenizer.from_file(tokenizer_file)
-    library.encode_special_tokens = True
     rng = random.Random(3)
-    texts = [t for t in ODD if t is not None] + ["".join(rng.choices(["a", "B", "'s", "'", " ", " ", "\n", "1", ".", "é", "\x1c", "\x85", "　", "\0"], k=rng.randrange(25))) for _ in range(4000)]
+    texts = [t for t in ODD if t is not None] + ["".join(rng.choices(["a", "B", "'s", "'", " ", " ", "\n", "1", ".", "é", "\x1c", "\x85", "　", "\0", "<|endoftext|>"], k=rng.randrange(25))) for _ in range(4000)]
     for text, ids in zip(texts, ours.encode(pa.array(texts))):
         assert np.frombuffer(ids, "<u2").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_special_tokens_in_texts_keep_their_ids(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        content = file.read()
+    (ids,) = WordTokenizer(content).encode(pa.array(["one <|endoftext|> two"]))
+    assert np.frombuffer(ids, "<u2").tolist() == [505, 220, 50256, 734]
+    library = Tokenizer.from_str(content)
+    library.add_special_tokens([AddedToken("<gap>", lstrip=True, rstrip=True), AddedToken("<two words>")])
+    texts = ["one <gap> two", "one <two words> two"]
+    for text, ids in zip(texts, WordTokenizer(library.to_str()).encode(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, "<u2").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_odd_rows(spark, scratch_dir, tokenizer_file):
     with open(tokenizer_file, encoding="utf-8") as file:
         content = file.read()
@@ -65,7 +76,6 @@ def test_odd_rows(spark, scratch_dir, tokenizer_file):
 def test_all_documents_are_stored(spark, tokenizer_file):
     path = f"{data_root()}/sf0.01"
     library = Tokenizer.from_file(tokenizer_file)
-    library.encode_special_tokens = True
     start, want = 0, {}
     for r in spark.read.parquet(f"{path}/documents.parquet").orderBy("doc_id").collect():
         ids = library.encode(r.text or "", add_special_tokens=False).ids + [0]
