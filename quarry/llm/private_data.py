@@ -4,20 +4,25 @@ Four patterns find e-mail addresses, IP addresses, card numbers and phone
 numbers in their usual forms.  The same data often stands elsewhere in the
 document in a form that no pattern accepts: a phone number without its country
 code, or the name part of an address alone.  A conditional random field
-labels every token that has a digit or an @.  Potentials join a token with its
+labels every token that has a digit or an @, and every word that is the name
+part of an address in the same document.  Potentials join a token with its
 neighbour, as in a chain, and also with distant tokens that repeat it, so that
 evidence spreads through the document.  Such a graph has loops; marginals come
 from loopy message passing.
 
 The field is trained on the patterns' own findings in a bounded sample.  The
 features of some tokens are hidden while training, so that the weights of the
-links are learned and not only those of the features.
+links are learned and not only those of the features.  Tokens that repeat a
+finding in a form that no pattern accepts are left out of training, as the
+patterns cannot label them.  For the same reason their features tell nothing
+about them later, and only their links do; what the patterns find is certain.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +39,8 @@ TRAINING_TEXTS = 1000
 TRAINING_CHARS = 50_000
 SURE = 0.8
 """Marginal probability from which a token counts as personal data."""
+CERTAIN = 30.0
+"""Log potential of a label that a pattern gives."""
 FEATURES = 4096
 ROUNDS = 30
 
@@ -44,10 +51,20 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TELLING = re.compile(r"[0-9@]")
 _TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
+_WORD = re.compile(r"\S+")
+_NAME = re.compile(r"[A-Za-z0-9._%+-]+")
+_LETTER = re.compile(r"[^\W\d_]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _RUNS = re.compile(r"[0-9]+|[^\W\d_]+")
 _EDGE = " \t\n\r.,;:!?\"'()[]{}<>*%&$#|"
 
+LEAST_SHARED = 5
+"""Fewest characters of a name or digits of a number that link tokens; shorter ones are often the same by chance."""
+TAIL = 7
+"""Numbers count as the same by this many last digits, as a country or area code may be left out."""
+_ROLES = frozenset("admin contact enquiries hello hostmaster marketing office postmaster press sales security service support webmaster".split())
+"""Name parts that stand for a job and not for a person, and are common words."""
+
 Span = tuple[int, int, str, int]
 """(start, order of the kind, kind, end)"""
 
@@ -98,13 +115,39 @@ def _features(token: str) -> list[int]:
     return [zlib.crc32(p.encode()) % FEATURES for p in parts]
 
 
-def _same_as(token: str) -> str | None:
-    """What repeated or similar tokens share: a longer number's digits, or an address's name part."""
-    name = token.split("@")[0].strip(_EDGE).lower()
-    digits = _NOT_DIGIT.sub("", name)
-    if len(digits) >= 5 and not re.search(r"[^\W\d_]", name):
-        return digits
-    return name if len(name) >= 5 else None
+def _names(text: str) -> list[str]:
+    """The name parts of the addresses in a text."""
+    return [text[a:b].partition("@")[0].strip(_EDGE).lower() for a, b in _emails(text)]
+
+
+def _tokens(text: str) -> Iterator[tuple[int, int]]:
+    """Words with a digit or an @, and the name parts of the text's addresses where they stand alone, also within a word."""
+    names = {n for n in _names(text) if len(n) >= LEAST_SHARED} - _ROLES
+    if not names:
+        yield from (m.span() for m in _TOKEN.finditer(text))
+        return
+    for word in _WORD.finditer(text):
+        free, end = word.span()
+        if "@" not in word[0] or not _emails(word[0]):
+            for m in _NAME.finditer(text, free, end):
+                if m[0].strip(_EDGE).lower() in names:
+                    if _TELLING.search(text, free, m.start()):
+                        yield free, m.start()
+                    yield m.span()
+                    free = m.end()
+        if _TELLING.search(text, free, end):
+            yield free, end
+
+
+def _shared(token: str, digits: str) -> list[str]:
+    """What repeated or similar tokens share: an address's name part, or a number's last digits.
+
+    ``digits`` are the token's own after those of the numbers right before it; none if it has letters.
+    """
+    if not digits:
+        return [n for n in _names(token) or [token.partition("@")[0].strip(_EDGE).lower()] if len(n) >= LEAST_SHARED]
+    own = _NOT_DIGIT.sub("", token)
+    return [own[-TAIL:]] * (len(own) >= LEAST_SHARED) + [digits[-TAIL:]] * (len(digits) >= TAIL)
 
 
 @dataclass
@@ -118,7 +161,7 @@ class TokenGraph:
     beside: np.ndarray
     """Pairs of tokens with only white space between them."""
     alike: np.ndarray
-    """Each token with the one before it in the same text that shares its form."""
+    """Each token with those before it in the same text that last had the same name or last digits."""
 
     @classmethod
     def of(cls, texts: list[str | None]) -> TokenGraph:
@@ -127,24 +170,46 @@ class TokenGraph:
             if not text or not _TELLING.search(text):
                 continue
             latest: dict[str, int] = {}
-            free = -1
-            for m in _TOKEN.finditer(text):
-                n, token = len(rows), m[0]
+            free, digits = -1, ""
+            for first, last in _tokens(text):
+                n, token = len(rows), text[first:last]
                 lead = len(token) - len(token.lstrip(_EDGE))
                 kept = token.strip(_EDGE)
-                if free >= 0 and text[free:m.start()].isspace() and m.start() - free < 4:
+                if free >= 0 and text[free:first].isspace() and first - free < 4:
                     beside.append((n - 1, n))
-                free = m.end()
-                if (form := _same_as(token)) is not None:
-                    if form in latest:
-                        alike.append((latest[form], n))
-                    latest[form] = n
-                rows.append((i, m.start() + lead, m.start() + lead + len(kept)))
+                else:
+                    digits = ""
+                free = last
+                digits = "" if "@" in token or _LETTER.search(token) else digits[-TAIL:] + _NOT_DIGIT.sub("", token)
+                forms = _shared(token, digits)
+                alike += [(k, n) for k in sorted({latest[f] for f in forms if f in latest})]
+                latest.update(dict.fromkeys(forms, n))
+                rows.append((i, first + lead, first + lead + len(kept)))
                 features.append(_features(kept))
         table = np.array(rows, np.int64).reshape(-1, 3)
         return cls(*table.T, np.array(features, np.int64).reshape(-1, 5), np.array(beside, np.int64).reshape(-1, 2), np.array(alike, np.int64).reshape(-1, 2))
 
 
+def _known(graph: TokenGraph, found: list[list[Span]]) -> tuple[np.ndarray, np.ndarray]:
+    """The label that the patterns' spans give each token, and for every other the labelled one that it repeats, or -1."""
+    truth = np.zeros(len(graph.text), np.int64)
+    bounds = np.searchsorted(graph.text, np.arange(len(found) + 1)).tolist()
+    for spans, a, b in zip(found, bounds, bounds[1:]):
+        if spans and b > a:
+            firsts = np.searchsorted(graph.end[a:b], [s[0] for s in spans], "right") + a
+            lasts = np.searchsorted(graph.start[a:b], [s[3] for s in spans]) + a
+            for (_, order, _, _), first, last in zip(reversed(spans), firsts[::-1].tolist(), lasts[::-1].tolist()):
+                truth[first:last] = order + 1
+    origin = np.where(truth > 0, np.arange(len(truth)), -1).tolist()
+    links = graph.alike.tolist() if truth.any() else []
+    for a, b in [*links, *reversed(links)]:
+        if origin[a] < 0:
+            origin[a] = origin[b]
+        elif origin[b] < 0:
+            origin[b] = origin[a]
+    return truth, np.where(truth > 0, -1, np.array(origin, np.int64))
+
+
 def _log_sum(x: np.ndarray) -> np.ndarray:
     top = x.max(axis=-1, keepdims=True)
     return top + np.log(np.exp(x - top).sum(axis=-1, keepdims=True))
@@ -158,14 +223,21 @@ class SkipChainField:
     beside: np.ndarray
     alike: np.ndarray
 
-    def marginals(self, graph: TokenGraph) -> np.ndarray:
-        """Label probabilities per token by damped loopy message passing."""
+    def marginals(self, graph: TokenGraph, found: list[list[Span]]) -> np.ndarray:
+        """Label probabilities per token by damped loopy message passing, given what the patterns found."""
         own = self.unary[graph.features].sum(axis=1)
-        links = np.concatenate([graph.beside, graph.alike])
+        truth, origin = _known(graph, found)
+        repeats = np.flatnonzero(origin >= 0)
+        own[repeats] = 0
+        own[truth > 0] = CERTAIN * np.eye(own.shape[1])[truth[truth > 0]]
+        # A repeat is linked with what it repeats, however many stand between, and not with its neighbours.
+        beside = graph.beside[(origin[graph.beside] < 0).all(axis=1)]
+        alike = np.concatenate([graph.alike, np.stack([origin[repeats], repeats], axis=1)])
+        links = np.concatenate([beside, alike])
         if not len(links):
             return np.exp(own - _log_sum(own))
-        pair = np.concatenate([np.broadcast_to(self.beside, (len(graph.beside), *self.beside.shape)),
-                               np.broadcast_to((self.alike + self.alike.T) / 2, (len(graph.alike), *self.alike.shape))])
+        pair = np.concatenate([np.broadcast_to(self.beside, (len(beside), *self.beside.shape)),
+                               np.broadcast_to((self.alike + self.alike.T) / 2, (len(alike), *self.alike.shape))])
         # Every link carries a message each way; message e goes from source[e] to target[e], and back[e] is its opposite.
         source, target = np.concatenate([links[:, 0], links[:, 1]]), np.concatenate([links[:, 1], links[:, 0]])
         pair = np.concatenate([pair, pair.transpose(0, 2, 1)])
@@ -190,7 +262,7 @@ class SkipChainField:
         graph = TokenGraph.of(texts)
         if not len(graph.text):
             return found
-        chance = self.marginals(graph)
+        chance = self.marginals(graph, found)
         label = np.where(chance.max(axis=1) >= SURE, chance.argmax(axis=1), 0)
         joined = set(graph.beside[:, 1].tolist())
         added: dict[int, list[Span]] = {}
@@ -223,31 +295,28 @@ def fit(texts: list[str], steps: int = 300, rate: float = 0.05, decay: float = 1
     texts = [f"{text} \n {text}" for text in texts]
     graph, labels = TokenGraph.of(texts), len(KINDS) + 1
     weights = {"unary": np.zeros((FEATURES, labels)), "beside": np.zeros((labels, labels)), "alike": np.zeros((labels, labels))}
-    truth = np.zeros(len(graph.text), np.int64)
-    bounds = np.searchsorted(graph.text, np.arange(len(texts) + 1))
-    for i, text in enumerate(texts):
-        a, b = bounds[i], bounds[i + 1]
-        for start, order, _, end in reversed(pattern_spans(text) if b > a else []):
-            truth[a:b][(graph.start[a:b] < end) & (graph.end[a:b] > start)] = order + 1
+    truth, origin = _known(graph, [pattern_spans(text) for text in texts])
     if not truth.any():
         # Nothing to learn from, so nothing is added.
         weights["unary"][:, 0] = 5
         return SkipChainField(**weights)
+    known = origin < 0
+    links = {"beside": graph.beside[known[graph.beside].all(axis=1)], "alike": graph.alike[known[graph.alike].all(axis=1)]}
     rng = np.random.default_rng(5)
     target = np.eye(labels)[truth]
 
     def gradient(w: dict, _: int) -> dict:
         shown = rng.random(len(truth)) >= hidden
         logits = w["unary"][graph.features].sum(axis=1) * shown[:, None]
-        for name, links in (("beside", graph.beside), ("alike", graph.alike)):
-            np.add.at(logits, links[:, 1], w[name][truth[links[:, 0]]])
-            np.add.at(logits, links[:, 0], w[name].T[truth[links[:, 1]]])
-        d = (np.exp(logits - _log_sum(logits)) - target) / len(truth)
+        for name, pairs in links.items():
+            np.add.at(logits, pairs[:, 1], w[name][truth[pairs[:, 0]]])
+            np.add.at(logits, pairs[:, 0], w[name].T[truth[pairs[:, 1]]])
+        d = (np.exp(logits - _log_sum(logits)) - target) * known[:, None] / len(truth)
         out = {k: decay * v for k, v in w.items()}
         np.add.at(out["unary"], graph.features[shown], d[shown, None, :])
-        for name, links in (("beside", graph.beside), ("alike", graph.alike)):
-            np.add.at(out[name], truth[links[:, 0]], d[links[:, 1]])
-            np.add.at(out[name].T, truth[links[:, 1]], d[links[:, 0]])
+        for name, pairs in links.items():
+            np.add.at(out[name], truth[pairs[:, 0]], d[pairs[:, 1]])
+            np.add.at(out[name].T, truth[pairs[:, 1]], d[pairs[:, 0]])
         return out
 
     return SkipChainField(**adam(weights, gradient, steps, rate))

@@ -63,6 +63,21 @@ def test_repeated_tokens_are_found_too():
     assert field.spans(["version 4.0 and 25 others", None, ""]) == [[], [], []]
 
 
+def test_names_and_numbers_are_found_in_other_forms():
+    rng = random.Random(9)
+    field = fit([example(rng) for _ in range(300)])
+    plain = " plain words go on here" * 40
+
+    def words(text):
+        return [text[start:end] for start, _, _, end in field.spans([text])[0]]
+
+    address, number = "maria.lopez@mail.example.org", "+1-555-321-7654"
+    assert words(f"write {address}.{plain} ask maria.lopez, or login:Maria.Lopez") == [address, "maria.lopez", "Maria.Lopez"]
+    assert words(f"{plain} maria.lopez" * 20 + f" is {address}") == ["maria.lopez"] * 20 + [address]
+    assert words(f"call {number} today.{plain} again 555-321-7654 works, or 321-7654 3 times") == [number, "555-321-7654", "321-7654"]
+    assert words("support@mail.example.org gives support; maria.lopez does not") == ["support@mail.example.org"]
+
+
 def test_masking():
     assert mask("ab cd ef", [(0, 0, "email", 2), (3, 1, "ip", 6), (4, 2, "card", 8)]) == "[EMAIL] [IP]"
 
