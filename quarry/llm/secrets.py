@@ -89,15 +89,15 @@ def link_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
 
     A secret is completed by an identifier or an endpoint, and those by a secret.
     """
-    cell = F.floor(F.col("start") / scope)
     near = parts.select(F.col("number").alias("other"), (F.col("role") == "secret").alias("other_secret"), F.col("start").alias("other_start"),
                         F.col("end").alias("other_end"), F.explode(F.sequence(
                             F.floor((F.col("start") - scope) / scope) - 1, F.floor((F.col("end") + scope) / scope))).alias("other_cell"))
-    weak = parts.where(~F.col("strong")).withColumn("cell", cell)
+    # In every cell it touches, as a part can be longer than the scope.
+    weak = parts.where(~F.col("strong")).withColumn("cell", F.explode(F.sequence(F.floor(F.col("start") / scope), F.floor(F.col("end") / scope))))
     linked = weak.join(near, (F.col("number") == F.col("other")) & (F.col("cell") == F.col("other_cell"))
                        & ((F.col("role") == "secret") != F.col("other_secret"))
                        & (F.col("other_start") <= F.col("end") + scope) & (F.col("start") <= F.col("other_end") + scope), "left_semi")
-    return parts.where("strong").unionByName(linked.drop("cell"))
+    return parts.where("strong").unionByName(linked.drop("cell").distinct())
 
 
 def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:

@@ -39,6 +39,15 @@ def test_weak_parts_need_a_complement(spark):
     assert out == {0: [], 1: ["account", "password"], 2: [], 3: [], 4: ["endpoint", "password"], 5: []}
 
 
+def test_long_parts_reach_from_their_end(spark):
+    url = "https://db.example.org/"
+    texts = [f"{url}{'x/' * n} {gap}passwd=abcd" for n in (90, 200, 350, 1500) for gap in ("", "y " * 20, "y " * 150)]
+    texts += [f"passwd=abcd {url}{'x/' * 1500}", f"{url}{'x/' * 1500}?token=abcd"]
+    out = {r.doc_id: [s.kind for s in r.spans] for r in find_secrets(documents(spark, texts)).collect()}
+    both = ["endpoint", "password"]
+    assert out == dict(enumerate([both, both, []] * 4 + [both[::-1], both]))
+
+
 def test_all_documents_are_scanned(spark):
     for part in ("sf0.01", "odd"):
         path = f"{data_root()}/{part}"
