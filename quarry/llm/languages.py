@@ -27,6 +27,8 @@ from quarry.llm.training import fold
 ORDER = 4
 TEXTS_PER_LANGUAGE = 400
 """Most documents that a language is learned from."""
+TEXTS = 100_000
+"""Most documents learned from in all; with very many languages, each gets fewer."""
 RUNS_PER_LANGUAGE = 300_000
 """Most runs of ORDER + 1 bytes that a language keeps, the commonest first."""
 UNKNOWN = "und"
@@ -157,9 +159,12 @@ def train(docs: DataFrame) -> LanguageModel:
     Documents without id, language or text are not learned from.
     """
     named = docs.select("doc_id", F.col("lang").cast("string").alias("lang")).where("doc_id is not null and lang is not null")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = named.withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE).select("doc_id", "lang").distinct()
-    texts = docs.select("doc_id", "lang", "text").where("text is not null").join(chosen, ["doc_id", "lang"])
+    # A common language is thinned out in many parts before its documents meet.
+    for keys in (["lang", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 64], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        named = named.withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE)
+    chosen = named.orderBy("place", "lang").limit(TEXTS).select("doc_id", "lang").distinct()
+    texts = docs.select("doc_id", "lang", "text").where("text is not null").join(F.broadcast(chosen), ["doc_id", "lang"])
     found = map_texts(texts, _text_runs, "run array<long>, count array<long>", ["lang"])
     each = found.select("row.lang", F.explode(F.arrays_zip("found.run", "found.count")).alias("one"))
     counts = each.groupBy("lang", F.col("one.run").alias("run")).agg(F.sum("one.count").alias("n"))

@@ -8,7 +8,7 @@ whole history, and plans stay small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import materialize, shared_dir
@@ -66,6 +66,41 @@ def connected_components(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
         roots.select("node", F.col("node").alias("component")))
 
 
+def core_numbers(pairs: DataFrame, block: int = 3, max_blocks: int = 10_000) -> DataFrame:
+    """(node, neighbours, core) for every node of an undirected graph given as (a, b) pairs.
+
+    A node's core number is the largest k for which it lies in a group whose
+    members all have k neighbours inside the group.  Every node starts with its
+    number of neighbours and repeatedly takes the largest k that k of its
+    neighbours reach; once nothing changes, these are the core numbers (Lu et
+    al., 2016).  A node's neighbours are counted by value before they meet, so
+    a node with very many sends a few rows.
+    """
+    shared_dir(pairs.sparkSession)
+    once = pairs.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = materialize(once.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
+                                                      F.struct(F.col("b").alias("node"), F.col("a").alias("other")))).alias("l")).select("l.*"))
+    degrees = links.groupBy("node").agg(F.count("*").alias("neighbours"))
+    cores = materialize(degrees.withColumn("core", F.col("neighbours")))
+    down = Window.partitionBy("node").orderBy(F.desc("reach"))
+
+    def step(cores: DataFrame) -> DataFrame:
+        reach = links.join(cores.select(F.col("node").alias("other"), F.col("core").alias("reach")), "other").groupBy("node", "reach").agg(F.count("*").alias("n"))
+        best = reach.withColumn("so_many", F.sum("n").over(down)).groupBy("node").agg(F.max(F.least("so_many", "reach")).alias("core"))
+        return cores.select("node", "neighbours").join(best, "node")
+
+    total = cores.agg(F.sum("core")).first()[0]
+    for _ in range(max_blocks):
+        for _ in range(block):
+            cores = step(cores)
+        cores = materialize(cores)
+        # Core numbers only ever fall, so an equal sum means that none changed.
+        before, total = total, cores.agg(F.sum("core")).first()[0]
+        if total == before:
+            return cores
+    raise RuntimeError(f"core numbers did not settle within {max_blocks * block} steps")
+
+
 def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-11,
              block: int = 10, max_blocks: int = 100) -> DataFrame:
     """(node, rank) solving the weighted PageRank equations.

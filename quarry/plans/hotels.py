@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.stats import safe_div
+from quarry.functions.timecols import month_start, utc_date
 from quarry.operators.summaries import describe_by, histogram, profile_columns, top_k
 from quarry.plans.inputs import current_bookings, load, nights
+from quarry.session import materialize
 from quarry.sources.schemas import HOTEL_BOOKINGS
 from quarry.sources.sinks import output_dir
 from quarry.sources.snapshots import merge_latest_by_key, read_current
@@ -204,3 +206,42 @@ def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     both = pace.select(F.explode(F.array(now, later)).alias("r")).select("r.*").groupBy(*key).agg(
         *(F.max(c).alias(c) for c in ("bookings", "room_nights", "revenue")), F.max("before").alias("room_nights_last_year"))
     return both.where("bookings is not null").withColumn("pace_change", safe_div("room_nights", "room_nights_last_year") - 1)
+
+
+def booking_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every booking open at each month's start, as the log knew it then, with its later outcome.
+
+    A version is what is known from the month after it was written to the month
+    in which the next one is.  Each version is spread over just the months it is
+    open in; a hotel's past bookings are counted by adding a version where it
+    begins to count and taking it off where it ends, summed over the months.
+    """
+    columns = ["hotel_id", "deposit_type", "special_requests", "adr", "arrival_date", "is_canceled"]
+    log = load(spark, data_dir, "hotel_bookings").where(F.col("booking_id").isNotNull()).select(
+        "booking_id", "updated_at", *columns, nights().cast("int").alias("nights")).dropDuplicates(["booking_id", "updated_at"])
+    booking = Window.partitionBy("booking_id").orderBy("updated_at")
+    month = month_start(utc_date("updated_at"))
+    versions = materialize(log.select(
+        "*", F.add_months(month, 1).alias("known_from"), F.lead(month).over(booking).alias("known_to"),
+        F.last("is_canceled").over(booking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("canceled_later")
+    ).where("known_to is null or known_from <= known_to"))
+
+    last_open = F.least("known_to", month_start("arrival_date"))
+    open_ones = versions.where(~F.col("is_canceled") & (F.col("known_from") <= last_open)).withColumn(
+        "as_of", F.explode(F.sequence("known_from", last_open, F.expr("interval 1 month"))))
+
+    counts_from = F.greatest("known_from", F.add_months(month_start("arrival_date"), 1))
+    past = versions.where(F.col("known_to").isNull() | (counts_from <= F.col("known_to")))
+    steps = past.select("hotel_id", "is_canceled", F.explode(F.array(
+        F.struct(counts_from.alias("month"), F.lit(1).alias("step")),
+        F.struct(F.add_months("known_to", 1).alias("month"), F.lit(-1).alias("step")))).alias("s")).where("s.month is not null")
+    changes = steps.groupBy("hotel_id", F.col("s.month").alias("as_of")).agg(
+        F.sum("s.step").alias("past"), F.sum(F.when(F.col("is_canceled"), F.col("s.step")).otherwise(0)).alias("canceled"))
+    # One row per hotel and month from here on.
+    months = open_ones.select("hotel_id", "as_of").distinct()
+    so_far = Window.partitionBy("hotel_id").orderBy("as_of")
+    hotels = months.join(changes, ["hotel_id", "as_of"], "full").select(
+        "hotel_id", "as_of", *(F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in ("past", "canceled")))
+    return open_ones.join(hotels, ["hotel_id", "as_of"]).select(
+        "as_of", "booking_id", "hotel_id", F.datediff("arrival_date", "as_of").alias("days_to_arrival"), "nights", "adr", "deposit_type",
+        "special_requests", F.col("past").alias("hotel_past_bookings"), safe_div("canceled", "past").alias("hotel_cancel_rate"), "canceled_later")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.stats import safe_div
 from quarry.functions.timecols import utc_date
-from quarry.operators.graph import connected_components, pagerank
+from quarry.operators.graph import connected_components, core_numbers, pagerank
 from quarry.plans.inputs import distinct_messages, load
 
 
@@ -74,6 +74,13 @@ def messenger_components(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("node").alias("user_id"), F.col("component").alias("component_id"), "component_size")
 
 
+def messenger_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: distinct contacts, and the densest group of contacts that they belong to."""
+    msgs = load(spark, data_dir, "messages").where(F.col("user_id").isNotNull() & F.col("receiver_id").isNotNull())
+    cores = core_numbers(msgs.select(F.col("user_id").alias("a"), F.col("receiver_id").alias("b")))
+    return cores.select(F.col("node").alias("user_id"), F.col("neighbours").alias("contacts"), F.col("core").cast("int"))
+
+
 def messenger_pagerank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
     msgs = distinct_messages(load(spark, data_dir, "messages"), drop_self=True).where(
         F.col("user_id").isNotNull() & F.col("receiver_id").isNotNull())

@@ -84,6 +84,34 @@ def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.percentile(F.col("gap").cast("double"), 0.5).alias("median_days"))
 
 
+def survival_curve(durations: DataFrame, by: str) -> DataFrame:
+    """Kaplan-Meier estimate per value of ``by``, from rows of ``duration`` and ``ended`` (false: only followed until then)."""
+    # One row for each value and duration is left.
+    counts = durations.groupBy(by, "duration").agg(F.count_if("ended").alias("ended"), F.count("*").alias("n"))
+    later = Window.partitionBy(by).orderBy(F.desc("duration"))
+    rows = counts.withColumn("at_risk", F.sum("n").over(later)).where("ended > 0")
+    left = F.col("at_risk") - F.col("ended")
+    so_far = Window.partitionBy(by).orderBy("duration").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("remaining", F.product(left / F.col("at_risk")).over(so_far))
+    spread = F.sqrt(F.sum(F.when(left > 0, F.col("ended") / (F.col("at_risk").cast("double") * left))).over(so_far))
+    return rows.withColumn("std_error", F.when(left > 0, F.col("remaining") * spread))
+
+
+def repeat_purchase_curve(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per country, the share of first-time buyers who have not ordered again after so many days."""
+    asof = F.lit(as_of).cast("date")
+    lines = shop_lines(load(spark, data_dir, "purchase_lines"), distinct_rows=False).select("customer_id", "order_id", utc_date("ordered_at").alias("day"))
+    orders = lines.where(F.col("customer_id").isNotNull() & (F.col("day") <= asof)).groupBy("customer_id", "order_id").agg(F.min("day").alias("day"))
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("day", "order_id"))
+    # Only the first two orders of a customer leave their task.
+    first_two = orders.withColumn("place", place).where("place <= 2").groupBy("customer_id").agg(
+        F.min("day").alias("first"), F.max("day").alias("second"), (F.count("*") == 2).alias("ended"))
+    durations = first_two.withColumn("duration", F.datediff(F.when(F.col("ended"), F.col("second")).otherwise(asof), "first"))
+    curve = survival_curve(_shoppers(spark, data_dir).select("customer_id", "country").join(durations, "customer_id"), "country")
+    return curve.select("country", F.col("duration").alias("day"), "at_risk", F.col("ended").alias("returned"),
+                        F.col("remaining").alias("not_returned"), "std_error")
+
+
 def brand_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir).where(F.col("customer_id").isNotNull() & F.col("brand").isNotNull())
     per = lines.groupBy("customer_id", "brand").agg(F.count(F.lit(1)).alias("n"))

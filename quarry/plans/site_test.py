@@ -16,6 +16,7 @@ from quarry.functions.timecols import utc_date
 from quarry.operators.bootstrap import bootstrap_summary, poisson_bootstrap
 from quarry.operators.hypothesis import (CONTROL, TREATMENT, holm, rank_sum, ratio_delta, two_proportion,
                                          welch, welch_test)
+from quarry.operators.sequential import always_valid_test
 from quarry.plans.inputs import load
 from quarry.session import materialize
 from quarry.sources.sinks import output_dir, write_table
@@ -211,6 +212,20 @@ def aa_check(spark: SparkSession, data_dir: str, splits: int = 200, alpha: float
         "false_positive_rate", safe_div("rejections", "splits_used"))
 
 
+def completed_units(units: DataFrame, hours: int = HORIZON_HOURS) -> DataFrame:
+    """Units with ``look_at``, the first whole hour at which their outcome is complete."""
+    end = F.unix_micros("exposed_at") + hours * 3_600_000_000
+    return units.withColumn("look_at", F.timestamp_micros((F.ceil(end / F.lit(3_600_000_000)) * 3_600_000_000).cast("long")))
+
+
+def site_test_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, whether the test of conversion may stop.
+
+    Users count once their 48 hours are over.
+    """
+    return always_valid_test(completed_units(_units(spark, data_dir)))
+
+
 def cumulative_conversion(spark: SparkSession, data_dir: str, hours: int = HORIZON_HOURS) -> DataFrame:
     units = clean_exposures(spark, data_dir)
     ev = load(spark, data_dir, "site_events").where(F.col("event_type") == "purchase").select("user_id", "ts")
