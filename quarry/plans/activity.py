@@ -82,6 +82,34 @@ def approx_active_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -
         F.approx_count_distinct("user_id", rsd).alias("approx_users"))
 
 
+SKETCH_LOG_SIZE = 14
+"""A day's summary takes at most 2**14 bytes or so, and is off by 0.8% as a rule."""
+
+
+def audience_sketches(spark: SparkSession, data_dir: str, days: list | None = None, out_dir: str | None = None) -> DataFrame:
+    """Approximate distinct active users of every period, from a stored HyperLogLog sketch per day.
+
+    ``days`` (dates or ISO strings) limits the run to those days; re-running a
+    day replaces only that day's sketch.
+    """
+    act = _activity(spark, data_dir).select("user_id", "ts")
+    if days:
+        act = on_days(act, days)
+    sketches = act.groupBy(utc_date("ts").alias("event_date")).agg(F.hll_sketch_agg("user_id", SKETCH_LOG_SIZE).alias("sketch"))
+    path = out_dir or output_dir(spark, "audience_sketches", data_dir)
+    return period_audience(write_table(sketches, path, "event_date", keep_other_partitions=bool(days)))
+
+
+def period_audience(sketches: DataFrame) -> DataFrame:
+    """(start_date, end_date, approx_users) for every pair of days with a sketch."""
+    starts = sketches.select(F.col("event_date").alias("start_date"))
+    spans = sketches.join(starts, F.col("start_date") <= F.col("event_date"))
+    # Each period is the one that ends a day earlier, with one more sketch merged in.
+    so_far = Window.partitionBy("start_date").orderBy("event_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return spans.select("start_date", F.col("event_date").alias("end_date"),
+                        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("approx_users"))
+
+
 def service_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     act = _activity(spark, data_dir)
     per_user = act.groupBy("user_id", utc_date("ts").alias("event_date")).agg(
@@ -132,6 +160,14 @@ def user_day_measures(feed: DataFrame, messages: DataFrame) -> DataFrame:
             .groupBy("user_id", "event_date").agg(*[F.sum(m).alias(m) for m in _MEASURES]))
 
 
+def on_days(rows: DataFrame, days: list) -> DataFrame:
+    """Rows whose ``ts`` falls on one of the UTC ``days`` (dates or ISO strings)."""
+    wanted = [F.lit(d).cast("date") for d in days]
+    # The plain range reaches the Parquet scan; the day test keeps gaps between the days out.
+    at = sorted(dt.datetime.fromisoformat(str(d)).replace(tzinfo=dt.timezone.utc) for d in days)
+    return rows.where((F.col("ts") >= F.lit(at[0])) & (F.col("ts") < F.lit(at[-1] + dt.timedelta(days=1))) & utc_date("ts").isin(*wanted))
+
+
 def daily_slice_etl(spark: SparkSession, data_dir: str, days: list | None = None,
                     out_dir: str | None = None) -> DataFrame:
     """Per day totals by gender, age band and OS, appended as day partitions.
@@ -141,11 +177,7 @@ def daily_slice_etl(spark: SparkSession, data_dir: str, days: list | None = None
     """
     feed, messages = load(spark, data_dir, "feed_actions"), load(spark, data_dir, "messages")
     if days:
-        wanted = [F.lit(d).cast("date") for d in days]
-        # The plain range reaches the Parquet scan; the day test keeps gaps between the days out.
-        at = sorted(dt.datetime.fromisoformat(str(d)).replace(tzinfo=dt.timezone.utc) for d in days)
-        in_days = (F.col("ts") >= F.lit(at[0])) & (F.col("ts") < F.lit(at[-1] + dt.timedelta(days=1))) & utc_date("ts").isin(*wanted)
-        feed, messages = feed.where(in_days), messages.where(in_days)
+        feed, messages = on_days(feed, days), on_days(messages, days)
     measures = user_day_measures(feed, messages)
     dim = app_user_dim(load(spark, data_dir, "app_users")).select(
         "user_id", or_unknown(F.col("gender")).alias("gender"), or_unknown(norm("os")).alias("os"),

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.stats import safe_div
 from quarry.functions.text import norm, or_unknown
 from quarry.functions.timecols import seconds_between, utc_date, week_start
+from quarry.operators.breaks import segments
 from quarry.operators.sessions import session_starts
 from quarry.operators.summaries import top_k
 from quarry.plans.inputs import app_user_dim, load, valid_feed
+from quarry.session import materialize
 from quarry.sources.sinks import output_dir, write_table
 
 DAILY_REPORT_COLUMNS = ["event_date", "users", "views", "likes", "ctr"]
@@ -230,3 +234,30 @@ def app_version_health(spark: SparkSession, data_dir: str, late_after_seconds: i
         safe_div(F.coalesce("_bad", F.lit(0)), "rows").alias("malformed_share"),
         safe_div("_repeats", "rows").alias("repeat_share"),
         safe_div(F.coalesce("_late", F.lit(0)), "rows").alias("late_share"))
+
+
+def _describe_segments(series: pd.DataFrame) -> pd.DataFrame:
+    series = series.sort_values("event_date")
+    values, days = series["value"].to_numpy(), series["event_date"].to_numpy()
+    rows = []
+    for first, end in segments(values):
+        part = values[first:end]
+        slope = np.polyfit(np.arange(len(part)), part, 1)[0] if len(part) > 1 else 0.0
+        rows.append((series["os"].iloc[0], series["metric"].iloc[0], days[first], days[end - 1], part.mean(), slope))
+    return pd.DataFrame(rows, columns=["os", "metric", "start_date", "end_date", "mean_value", "daily_change"])
+
+
+def feed_metric_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of days over which users, views, likes and ctr of each operating system keep one level and trend.
+
+    Spark counts the days; what is cut into spans is a series of one number a day.
+    """
+    daily = materialize(valid_feed(load(spark, data_dir, "feed_actions")).groupBy("os", utc_date("ts").alias("event_date")).agg(
+        F.countDistinct("user_id").alias("users"), F.count_if(_is("view")).alias("views"), F.count_if(_is("like")).alias("likes")))
+    bounds = daily.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last"))
+    calendar = F.sequence(bounds.select("first").scalar(), bounds.select("last").scalar())
+    grid = daily.select("os").distinct().select("os", F.explode(calendar).alias("event_date")).join(daily, ["os", "event_date"], "left").fillna(0)
+    wide = grid.withColumn("ctr", F.coalesce(safe_div("likes", "views"), F.lit(0.0)))
+    series = wide.unpivot(["os", "event_date"], [F.col(m).cast("double").alias(m) for m in ("users", "views", "likes", "ctr")], "metric", "value")
+    return series.groupBy("os", "metric").applyInPandas(
+        _describe_segments, "os string, metric string, start_date date, end_date date, mean_value double, daily_change double")

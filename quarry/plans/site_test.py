@@ -16,6 +16,7 @@ from quarry.functions.timecols import utc_date
 from quarry.operators.bootstrap import bootstrap_summary, poisson_bootstrap
 from quarry.operators.hypothesis import (CONTROL, TREATMENT, holm, rank_sum, ratio_delta, two_proportion,
                                          welch, welch_test)
+from quarry.operators.paths import frequent_paths
 from quarry.operators.sequential import always_valid_test
 from quarry.plans.inputs import load
 from quarry.session import materialize
@@ -426,3 +427,12 @@ def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.coalesce("amount", F.lit(0))).cast("decimal(38,2)").alias("revenue"))
     # One row per source and campaign, so the total is taken over a small table.
     return out.withColumn("revenue_share", safe_div("revenue", F.sum("revenue").over(Window.partitionBy(F.lit(1)))))
+
+
+def frequent_page_paths(spark: SparkSession, data_dir: str, min_share: float = 0.05) -> DataFrame:
+    """Page sequences that many visitors follow, and how many of them buy afterwards."""
+    events = load(spark, data_dir, "site_events").where(F.col("event_id").isNotNull() & F.col("user_id").isNotNull()).select(
+        "event_id", "user_id", "ts", "event_type", "page").dropDuplicates(["event_id"])
+    views = events.where(F.col("event_type") == "page_view").select("user_id", "page", F.struct("ts", "event_id").alias("at"))
+    found = frequent_paths(views, events.where(F.col("event_type") == "purchase").select("user_id", "ts"), min_share)
+    return found.withColumnRenamed("reached", "buyers")
