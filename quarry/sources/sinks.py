@@ -1,10 +1,14 @@
 """Writing result tables.
 
-A table is a folder with one subfolder of Parquet files per run.  A run never
-touches the files of another: the current table is the last run that finished,
-or, for a table kept by partition, the last such run of each partition.  So a
-re-run replaces rows without deleting any, and one that died half-way leaves
-the table as it was.  Old runs may be removed at any time by whoever owns the
+A table is a folder with one subfolder of Parquet files per run that changed
+it.  A run that finds nothing new leaves no files, so running a job again over
+the same input keeps the folder as it is, and any Parquet reader gets each row
+once.
+
+A run never touches the files of another.  Once results have changed, the
+current table is the last run, or, for a table kept by partition, the last run
+of each partition: ``read_written`` reads that.  Older runs stay until whoever
+owns the folder removes them.  A run that dies half-way leaves only a hidden
 folder.
 """
 
@@ -14,7 +18,8 @@ import hashlib
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.session import shared_dir
@@ -43,21 +48,54 @@ def subfolders(spark: SparkSession, root: str, kind: str, finished: bool = False
     return sorted((p.getName().partition("=")[2], p.toString()) for p in found if not finished or fs.exists(path(p, "_SUCCESS")))
 
 
+def _fingerprint(columns: T.StructType) -> list[Column]:
+    """Aggregates that tell tables apart, whatever the order of their rows.
+
+    Doubles count to seven digits, as the last ones of a sum differ from run to run.
+    """
+    row = F.xxhash64(*(F.col(f"`{c.name}`").cast("float") if c.dataType == T.DoubleType() else F.col(f"`{c.name}`") for c in columns))
+    return [F.count("*").alias("rows"), F.sum(row.cast("decimal(38,0)")).alias("sum"), F.bit_xor(row).alias("mixed")]
+
+
+def _name(values: tuple) -> str:
+    return hashlib.sha1(repr(tuple(values)).encode()).hexdigest()[:16]
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None, keep_other_partitions: bool = False) -> DataFrame:
-    """Write ``df`` as a new run of the table at ``path`` and return the table as it now stands.
+    """Write ``df`` as a new run of the table at ``path``, unless it holds the same rows, and return the table as it now stands.
 
     With ``keep_other_partitions`` the run replaces only the values of
     ``partition_by`` that it holds.
     """
+    spark, path = df.sparkSession, path.rstrip("/")
+    kept_by = partition_by if keep_other_partitions else None
+    seen = Observation()
+    rows = df.observe(seen, *_fingerprint(df.schema))
     if partition_by:
         # Rebalance: adaptive execution sizes the write tasks per partition
         # value, splitting a large day and merging small ones, so each
         # partition folder gets a few right-sized files.
-        writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by)
+        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    else:
+        writer = rows.write
+    new = f"{path}/_writing-{uuid.uuid4().hex}"
+    writer.parquet(new)
+    name = _name((seen.get["rows"], seen.get["sum"], seen.get["mixed"]))
+
+    if kept_by:
+        parts = spark.read.schema(df.schema).parquet(new).select(partition_by).distinct()
+        now = read_written(spark, path, df.schema, kept_by).join(parts, partition_by, "left_semi")
+        same, name = _name(now.agg(*_fingerprint(df.schema)).first()) == name, "part"
     else:
-        writer = df.write
-    writer.parquet(f"{path.rstrip('/')}/{RUN}={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
-    return read_written(df.sparkSession, path, df.schema, partition_by if keep_other_partitions else None)
+        runs = subfolders(spark, path, RUN, finished=True)
+        same = bool(runs) and runs[-1][0].endswith(f"-{name}")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = folder(new).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if same:
+        fs.delete(folder(new), True)  # made by this call, and not needed
+    elif not fs.rename(folder(new), folder(f"{path}/{RUN}={time.time_ns():020d}-{name}")):
+        raise OSError(f"{new} could not be published")
+    return read_written(spark, path, df.schema, kept_by)
 
 
 def read_written(spark: SparkSession, path: str, schema: T.StructType, kept_by: str | None = None) -> DataFrame:

@@ -2,14 +2,16 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.text import json_object, json_text
-from quarry.plans import ingest
+from quarry.plans import activity, feed, ingest, shop, site_test
 from quarry.sources.schemas import HOTEL_BOOKINGS
 from quarry.sources.sinks import read_written, write_table
 from quarry.sources.snapshots import current_snapshot, merge_latest_by_key, read_current
 from quarry.streaming import jobs
+from tests.conftest import data_root
 from tests.tables import ts, write_tables
 
 SCHEMA = "k long, v long, day date"
@@ -35,6 +37,30 @@ def test_rerun_replaces_table_or_its_days(spark, scratch_dir):
     assert rows(write_table(second.limit(0), path, "day")) == []
 
 
+def test_same_rows_again_leave_the_folder_as_it_is(spark, scratch_dir):
+    path, first = f"{scratch_dir}/t", table(spark, (1, 1, 1), (2, 1, 2), (2, 1, 2))
+    for again in (first, first.orderBy(F.desc("k")), first.repartition(3)):
+        assert rows(write_table(again, path, "day")) == rows(first)
+        assert rows(spark.read.parquet(path).select("k", "v", "day")) == rows(first)
+    day = first.where("k = 2")
+    assert rows(write_table(day, path, "day", keep_other_partitions=True)) == rows(first)
+    assert spark.read.parquet(path).count() == 3
+    assert rows(write_table(day.dropDuplicates(), path, "day", keep_other_partitions=True)) == rows(first.dropDuplicates())
+
+
+@pytest.mark.parametrize("job, tables", [
+    (ingest.feed_actions_ingest, ("clean", "quarantine")), (ingest.messages_ingest, ("clean", "quarantine")), (ingest.app_users_ingest, ("clean", "quarantine")),
+    (ingest.purchase_lines_ingest, ("clean", "quarantine")), (feed.feed_daily_report, ("",)), (shop.customer_mart, ("",)),
+    (activity.daily_slice_etl, ("",)), (activity.metric_anomaly_alerts, ("",)), (activity.audience_sketches, ("",)),
+    (site_test.experiment_readout, ("clean_exposures", "sample_ratio_check", "unit_metrics", "readout")), (site_test.experiment_guardrails, ("guardrails",))])
+def test_every_job_can_run_twice(spark, scratch_dir, job, tables):
+    counts = []
+    for _ in range(2):
+        job(spark, f"{data_root()}/odd", out_dir=scratch_dir).count()
+        counts.append([spark.read.parquet(f"{scratch_dir}/{t}").count() for t in tables])
+    assert counts[0] == counts[1]
+
+
 def test_full_ingest_drops_days_that_left_the_log(spark, scratch_dir):
     def actions(*days):
         return [{"user_id": 1, "post_id": 1, "action": "view", "ts": ts(f"2026-03-0{d} 10:00:00"), "received_at": ts(f"2026-03-0{d} 10:00:00")} for d in days]
