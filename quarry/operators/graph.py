@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.skew import join_grouped
 from quarry.session import materialize, shared_dir
 
 
@@ -19,14 +20,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
     sym = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
     low = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (sym.join(low, "u").where(F.col("v") > F.col("u"))
+    return (join_grouped(sym, low, "u").where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
     low = edges.groupBy("a").agg(F.min("b").alias("m"))
-    joined = edges.join(low, "a")
+    joined = join_grouped(edges, low, "a")
     moved = joined.where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
     kept = joined.select(F.col("a"), F.col("m").alias("b"))
     return moved.unionByName(kept).distinct()

@@ -102,7 +102,8 @@ def _user_post(spark, data_dir) -> DataFrame:
 
 
 def _engagement_by(spark, data_dir, key: str) -> DataFrame:
-    posts = load(spark, data_dir, "posts").where(F.col("post_id").isNotNull()).dropDuplicates(["post_id"])
+    # Post ids are unique; a grouping here would keep a viral post's viewers in one task of the join.
+    posts = load(spark, data_dir, "posts").where(F.col("post_id").isNotNull())
     up = _user_post(spark, data_dir).join(posts.select("post_id", key), "post_id")
     eng = (up.groupBy(key)
            .agg(F.sum("views").alias("views"), F.sum("likes").alias("likes"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.stats import safe_div
 from quarry.functions.timecols import utc_date
 from quarry.operators.graph import connected_components, core_numbers, pagerank
+from quarry.operators.skew import join_grouped
 from quarry.plans.inputs import distinct_messages, load
 
 
@@ -70,7 +71,7 @@ def messenger_components(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = msgs.select(F.col("user_id").alias("a"), F.col("receiver_id").alias("b"))
     comp = connected_components(pairs)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return comp.join(sizes, "component").select(
+    return join_grouped(comp, sizes, "component").select(
         F.col("node").alias("user_id"), F.col("component").alias("component_id"), "component_size")
 
 
