@@ -14,9 +14,9 @@ from quarry.functions.timecols import month_start, utc_date
 from quarry.operators.summaries import describe_by, histogram, profile_columns, top_k
 from quarry.plans.inputs import current_bookings, load, nights
 from quarry.session import materialize
+from quarry.sources.changes import merge_versions, read_latest
 from quarry.sources.schemas import HOTEL_BOOKINGS
 from quarry.sources.sinks import output_dir
-from quarry.sources.snapshots import merge_latest_by_key, read_current
 
 
 _NIGHTS = ["stays_in_weekend_nights", "stays_in_week_nights"]
@@ -137,18 +137,17 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(load(spark, data_dir, "hotel_bookings"))
 
 
-BOOKING_COLUMNS = [f.name for f in HOTEL_BOOKINGS.fields]
+BOOKING_VERSIONS = {"key": "booking_id", "version": "updated_at", "schema": HOTEL_BOOKINGS}
 
 
-def merge_latest(spark: SparkSession, target: str, changes: DataFrame, version: int | None = None) -> DataFrame:
-    """Merge change rows into the current-bookings table at ``target``.
+def merge_latest(spark: SparkSession, target: str, changes: DataFrame) -> DataFrame:
+    """Merge change rows into the bookings table at ``target`` and return the current bookings.
 
     The latest ``updated_at`` per booking_id wins whatever the arrival order,
-    and merging the same rows again changes nothing.  Only the hash buckets
-    of booking_id that the changes touch are rewritten, as a new version.
+    and merging the same rows again changes nothing.
     """
-    merge_latest_by_key(spark, target, changes, "booking_id", "updated_at", HOTEL_BOOKINGS, version=version)
-    return read_current(spark, target, HOTEL_BOOKINGS).select(*BOOKING_COLUMNS)
+    merge_versions(changes, target, **BOOKING_VERSIONS)
+    return read_latest(spark, target, **BOOKING_VERSIONS)
 
 
 def hotel_bookings_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -39,6 +39,11 @@ def output_dir(spark: SparkSession, job: str, data_dir: str | None = None) -> st
     return f"{base.rstrip('/')}/{job}/{tag}"
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def subfolders(spark: SparkSession, root: str, kind: str, finished: bool = False) -> list[tuple[str, str]]:
     """(value, path) of the folders ``<kind>=<value>`` in ``root``, by value; on request only those whose write finished."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path

@@ -19,7 +19,8 @@ from quarry.functions.text import norm
 from quarry.functions.timecols import seconds_between, utc_date
 from quarry.plans.inputs import FEED_ACTIONS_VALID
 from quarry.sources.schemas import FEED_ACTIONS
-from quarry.streaming.jobs import FILES_PER_BATCH, table_exists, read_stream
+from quarry.sources.sinks import folder_exists
+from quarry.streaming.jobs import FILES_PER_BATCH, read_stream
 
 CHANGES = "user_id long, start long, end long, actions long, views long, likes long"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -130,7 +131,7 @@ def current_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
     """The sessions as they now stand."""
     schema = "user_id long, session_start timestamp, session_end timestamp, actions long, views long, likes long, batch_id long, start_date date"
     folder = f"{out_dir}/changes"
-    changes = spark.read.schema(schema).parquet(folder) if table_exists(spark, folder) else spark.createDataFrame([], schema)
+    changes = spark.read.schema(schema).parquet(folder) if folder_exists(spark, folder) else spark.createDataFrame([], schema)
     latest = changes.groupBy("user_id", "session_start", "start_date").agg(
         F.max_by(F.struct("session_end", "actions", "views", "likes"), "batch_id").alias("last"))
     return latest.where("last.actions > 0").select("user_id", "session_start", "last.*").withColumn(

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import json_object, json_text
 from quarry.plans import activity, feed, ingest, shop, site_test
+from quarry.sources.changes import add_versions, merge_versions, read_latest
 from quarry.sources.schemas import HOTEL_BOOKINGS
 from quarry.sources.sinks import read_written, write_table
-from quarry.sources.snapshots import current_snapshot, merge_latest_by_key, read_current
 from quarry.streaming import jobs
 from tests.conftest import data_root
 from tests.tables import ts, write_tables
@@ -70,20 +70,21 @@ def test_full_ingest_drops_days_that_left_the_log(spark, scratch_dir):
         assert sorted(r.event_date.day for r in out.collect()) == list(days)
 
 
-def test_merge_outgrows_buckets_and_survives_a_dead_run(spark, scratch_dir):
-    path, schema = f"{scratch_dir}/t", table(spark).schema
-    merge = lambda df, **kw: merge_latest_by_key(spark, path, df, "k", "v", schema, **kw)
-    assert rows(read_current(spark, path, schema)) == []
-    merge(table(spark, *((k, 1, 1) for k in range(200))), version=1)
-    table(spark, (1, 9, 9)).withColumn("bucket", F.lit(0)).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("bucket").parquet(f"{path}/version=2.1.dead")
-    merge(table(spark, (1, 2, 2), (2, 0, 2)), version=2, bucket_bytes=500)
-    merge(table(spark, (1, 5, 5)), version=2)  # a replayed batch changes nothing
-    merge(table(spark, (3, 4, 4)), version=3, bucket_bytes=10_000)
-    now = current_snapshot(spark, path)
-    assert now.version == 3 and now.buckets > 1
-    want = [(k, 1, 1) for k in range(200) if k not in (1, 3)] + [(1, 2, 2), (3, 4, 4)]
-    assert rows(read_current(spark, path, schema)) == rows(table(spark, *want))
+def test_merges_in_any_order_and_again(spark, scratch_dir):
+    schema = table(spark).schema
+    kept = {"key": "k", "version": "v", "schema": schema}
+    first, second = table(spark, *((k, 1, 1) for k in range(50))), table(spark, (1, 2, 2), (2, 0, 2), (3, 4, 4), (3, 3, 3), (None, 9, 9), (60, 1, 1))
+    want = sorted([(k, 1, dt.date(2026, 3, 1)) for k in [*range(50), 60] if k not in (1, 3)] + [(1, 2, dt.date(2026, 3, 2)), (3, 4, dt.date(2026, 3, 4))])
+    for add in (merge_versions, add_versions):
+        for i, order in enumerate(((first, second, first), (second, first, second, second))):
+            path = f"{scratch_dir}/{add.__name__}{i}"
+            assert rows(read_latest(spark, path, **kept)) == []
+            for batch in order:
+                add(batch, path, **kept)
+            assert rows(read_latest(spark, path, **kept)) == want
+    before = spark.read.parquet(f"{scratch_dir}/merge_versions0").count()
+    merge_versions(second, f"{scratch_dir}/merge_versions0", **kept)
+    assert spark.read.parquet(f"{scratch_dir}/merge_versions0").count() == before, "a batch merged again adds no row"
 
 
 def test_streams_without_files(spark, scratch_dir):
