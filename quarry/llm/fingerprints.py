@@ -5,8 +5,8 @@ choose one of BINS bins, and each bin keeps its smallest hash.  An empty bin
 copies a filled one, in an order fixed per bin by its own random permutation
 (optimal densification), so that two texts' bins still agree with a chance
 equal to the Jaccard similarity of their shingle sets.  Only the low BITS bits
-of each bin are stored; ``likeness`` takes off the agreement that so few bits
-show by chance.
+of each bin, mixed with its number, are stored; ``likeness`` takes off the
+agreement that so few bits show by chance.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ BINS = 256
 BITS = 8
 
 _EMPTY = np.uint64(2**64 - 1)
+_BIN_KEYS = bytetext.mix(np.arange(1, BINS + 1, dtype=np.uint64))
 _DONORS = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1)
 
 
@@ -49,7 +50,8 @@ def fingerprint(column: pa.Array) -> np.ndarray:
             at, empty = at[~found], empty[~found]
             if not len(at):
                 break
-        low = (bytetext.mix(bins) & np.uint64(2**BITS - 1)).astype(np.uint8)
+        # Mixed with its bin, as all bins of a short text hold the same few hashes.
+        low = (bytetext.mix(bins ^ _BIN_KEYS) & np.uint64(2**BITS - 1)).astype(np.uint8)
         low[~some] = 0
         parts.append(low)
     return np.concatenate(parts) if parts else np.zeros((0, BINS), np.uint8)

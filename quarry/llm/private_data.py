@@ -53,6 +53,7 @@ _TELLING = re.compile(r"[0-9@]")
 _TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
 _WORD = re.compile(r"\S+")
 _NAME = re.compile(r"[A-Za-z0-9._%+-]+")
+_COMPOUND = re.compile(r"[0-9._]")
 _LETTER = re.compile(r"[^\W\d_]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _RUNS = re.compile(r"[0-9]+|[^\W\d_]+")
@@ -62,8 +63,8 @@ LEAST_SHARED = 5
 """Fewest characters of a name or digits of a number that link tokens; shorter ones are often the same by chance."""
 TAIL = 7
 """Numbers count as the same by this many last digits, as a country or area code may be left out."""
-_ROLES = frozenset("admin contact enquiries hello hostmaster marketing office postmaster press sales security service support webmaster".split())
-"""Name parts that stand for a job and not for a person, and are common words."""
+BARE = 9
+"""Fewest digits of a number without any separator that may repeat another: shorter ones are mostly counts and order numbers."""
 
 Span = tuple[int, int, str, int]
 """(start, order of the kind, kind, end)"""
@@ -120,9 +121,14 @@ def _names(text: str) -> list[str]:
     return [text[a:b].partition("@")[0].strip(_EDGE).lower() for a, b in _emails(text)]
 
 
+def _is_login(name: str) -> bool:
+    """Whether a name part is made up of several, and not a word that texts use anyway, like billing."""
+    return len(name) >= LEAST_SHARED and bool(_COMPOUND.search(name))
+
+
 def _tokens(text: str) -> Iterator[tuple[int, int]]:
     """Words with a digit or an @, and the name parts of the text's addresses where they stand alone, also within a word."""
-    names = {n for n in _names(text) if len(n) >= LEAST_SHARED} - _ROLES
+    names = set(filter(_is_login, _names(text)))
     if not names:
         yield from (m.span() for m in _TOKEN.finditer(text))
         return
@@ -140,14 +146,19 @@ def _tokens(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _shared(token: str, digits: str) -> list[str]:
-    """What repeated or similar tokens share: an address's name part, or a number's last digits.
+    """What repeated or similar tokens share: an address's name part, or the last digits of a number in groups.
 
     ``digits`` are the token's own after those of the numbers right before it; none if it has letters.
     """
+    kept = token.strip(_EDGE)
     if not digits:
-        return [n for n in _names(token) or [token.partition("@")[0].strip(_EDGE).lower()] if len(n) >= LEAST_SHARED]
+        return list(filter(_is_login, _names(token) or [kept.partition("@")[0].strip(_EDGE).lower()]))
+    if _IP.fullmatch(kept):
+        return [kept]
     own = _NOT_DIGIT.sub("", token)
-    return [own[-TAIL:]] * (len(own) >= LEAST_SHARED) + [digits[-TAIL:]] * (len(digits) >= TAIL)
+    if kept.isdecimal() and len(digits) == len(own) < BARE:
+        return []
+    return [own[-TAIL:]] * (len(own) >= LEAST_SHARED and not kept.isdecimal() or len(own) >= BARE) + [digits[-TAIL:]] * (len(digits) >= TAIL)
 
 
 @dataclass

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from quarry.llm import bytetext
 from quarry.llm.tables import corpus_table, map_texts
 from quarry.operators.graph import connected_components
+from quarry.operators.skew import join_grouped
 from quarry.session import materialize
 
 SHINGLE_WORDS = 3
@@ -210,7 +211,7 @@ def _grouped(docs: DataFrame, keep: list[str], size: int, radius: int) -> DataFr
     groups = connected_components(link_fingerprints(distinct, radius)).withColumnRenamed("node", "fingerprint")
     linked = materialize(distinct.join(groups, "fingerprint"))
     smallest = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    linked = linked.join(smallest, "component").select("fingerprint", "component", "component_id")
+    linked = join_grouped(linked, smallest, "component").select("fingerprint", "component", "component_id")
     alone = distinct.join(linked, "fingerprint", "left_anti").select(
         "fingerprint", F.col("fingerprint").alias("component"), F.col("doc_id").alias("component_id"))
     return rows.join(linked.unionByName(alone), "fingerprint")

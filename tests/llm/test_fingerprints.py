@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quarry.llm import bytetext
-from quarry.llm.fingerprints import edit_with_successor, fingerprint, fingerprints, likeness
+from quarry.llm.fingerprints import _DONORS, BINS, edit_with_successor, fingerprint, fingerprints, likeness
 from tests.llm.rows import documents
 
 ODD = [None, "", " \n ", "one", "One", "a b c d e f g", "é ü ñ 漢字 😀 x y", "a b c d e f g", "w " * 5000]
@@ -35,6 +35,31 @@ def test_likeness_estimates_jaccard():
         assert np.sqrt(np.mean(np.square(gaps))) < (0.12 if size < 20 else 0.05)
 
 
+def plain_fingerprint(shingles):
+    """Bins filled one by one from the hashes of a text's shingles."""
+    bins = {}
+    for h in shingles:
+        bins[h >> 56] = min(bins.get(h >> 56, 1 << 64), h << 8 & (1 << 64) - 1)
+
+    def stored(b):
+        value = bins[next(d for d in [b, *_DONORS[b].tolist()] if d in bins)]
+        return int(bytetext.mix(np.array([value], np.uint64) ^ bytetext.mix(np.array([b + 1], np.uint64)))[0]) & 255
+    return [stored(b) if bins else 0 for b in range(BINS)]
+
+
+def test_bins_equal_plain_ones():
+    texts = [*ODD, *(" ".join(f"w{i * n}" for i in range(n)) for n in (1, 2, 6, 40, 900))]
+    data, offsets = bytetext.utf8(pa.array(texts))
+    row, value = bytetext.Words(data, offsets, bytetext.NON_SPACE).shingles(5)
+    assert [p.tolist() for p in fingerprint(pa.array(texts))] == [plain_fingerprint(value[row == i].tolist()) for i in range(len(texts))]
+
+
+def test_short_texts_are_told_apart():
+    prints = fingerprint(pa.array([None, *(f"word{i}" for i in range(5000))]))
+    assert len(np.unique(prints, axis=0)) == 5001 and prints[1:].any(axis=1).all()
+    assert likeness(prints[1:-1], prints[2:]).max() < 0.1
+
+
 def test_shingles_match_word_windows():
     data, offsets = bytetext.utf8(pa.array(ODD))
     row, value = bytetext.Words(data, offsets, bytetext.NON_SPACE).shingles(5)

@@ -78,6 +78,16 @@ def test_names_and_numbers_are_found_in_other_forms():
     assert words("support@mail.example.org gives support; maria.lopez does not") == ["support@mail.example.org"]
 
 
+def test_ordinary_words_and_numbers_are_left_alone(spark):
+    field = train(spark.read.parquet(f"{data_root()}/sf0.01/documents.parquet"))
+    texts = {
+        "Write to billing@shop.example.org. Our billing team answers billing questions": "Write to [EMAIL]. Our billing team answers billing questions",
+        "The server is 10.0.0.1 and the town has 10001 people": "The server is [IP] and the town has 10001 people",
+        "Call +1-555-321-7654. Order number 3217654 is late": "Call [PHONE]. Order number 3217654 is late",
+    }
+    assert [mask(text, spans) for text, spans in zip(texts, field.spans(list(texts)))] == list(texts.values())
+
+
 def test_masking():
     assert mask("ab cd ef", [(0, 0, "email", 2), (3, 1, "ip", 6), (4, 2, "card", 8)]) == "[EMAIL] [IP]"
 
