@@ -30,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -38,21 +39,25 @@ from tokenizers import Tokenizer
 
 from quarry.llm import bytetext
 from quarry.llm.tables import corpus_table
-from quarry.llm.words import join_words, split_words
 from quarry.session import shared_dir
 
-BLOCK = 1 << 20
-LANES = 2048
+BLOCK = 1 << 21
+LANES = 4096
 LEAST_STEPS = 512
 """Fewest ids of a lane in a block that has more than one."""
 MOST_IDS = (1 << 16) - 1
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
-KEPT_WORDS = 300_000
+KEPT_WORDS = 600_000
 """Most words whose ids a Python worker keeps; beyond that it keeps those of the texts at hand."""
+WORDS_AT_ONCE = 200
+"""New words that are tokenized as one text; the tokenizer takes longer for a word of a longer text."""
 TEXT_BYTES = 2 << 20
 """Texts are tokenized in groups of about this many bytes, so that a word is looked up once for many uses."""
 
+# White space but for the space itself, which only marks a text's first word.
+_WHITE = r"[\t-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_LOOSE = f"^ ?$|^ ?{_WHITE}|{_WHITE}$"
 _SPACE = "Ġ"
 """How byte-level vocabularies write a space."""
 _SURE = 3
@@ -247,19 +252,21 @@ class WordTokenizer:
         self.joins = any(" " in t.content or t.lstrip or t.rstrip for t in self.tokenizer.get_added_tokens_decoder().values())
         self.begins_word = np.zeros(MOST_IDS, bool)
         self.begins_word[[i for piece, i in self.tokenizer.get_vocab().items() if piece[0] == _SPACE and i < MOST_IDS]] = True
-        self.known: dict[str, bytes] = {}
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).astype("<u2").tobytes() if max(e.ids, default=0) < MOST_IDS else self._too_large()
+        return [ids.astype("<u2").tobytes() if (ids := np.array(e.ids, np.uint32)).max(initial=0) < MOST_IDS else self._too_large()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_apart(self, words: list[str]) -> list[bytes]:
-        """The ids of each word with a space in front, from one text of them all: ids that begin with a space begin a word."""
-        if not words:
-            return []
-        data = self._encode([" " + " ".join(words)])[0]
+    def _encode_apart(self, words: pa.Array) -> pa.Array:
+        """The ids of each word with a space in front, from texts of many words each: ids that begin with a space begin a word."""
+        ends = pa.array(np.append(np.arange(0, len(words), WORDS_AT_ONCE), len(words)), pa.int64())
+        texts = pc.binary_join(pa.LargeListArray.from_arrays(ends, words), pa.scalar(" ", words.type))
+        data = b"".join(self._encode([" " + text for text in texts.to_pylist()]))
         starts = np.flatnonzero(self.begins_word.take(np.frombuffer(data, "<u2"))) * 2
-        return [data[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(data)], strict=True)]
+        if len(starts) != len(words):
+            raise ValueError("this tokenizer does not keep words apart")
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(np.append(starts, len(data)).astype(np.int64)), pa.py_buffer(data)])
 
     @staticmethod
     def _too_large() -> bytes:
@@ -269,25 +276,47 @@ class WordTokenizer:
         """The ids of each text as little-endian 16-bit integers."""
         if self.joins:
             return self._encode(texts.to_pylist())
-        words, places, bounds = split_words(texts)
+        split = pc.split_pattern(texts.cast(pa.large_string()), " ")
+        coded = split.flatten().dictionary_encode()
+        bounds = split.offsets.to_numpy().astype(np.int64)
+        bounds -= bounds[0]
+        places = coded.indices.to_numpy().astype(np.int64)
         # The first word of a text has no space in front, so a space marks it among the others.
-        firsts = [" " + words[i] for i in places[bounds[:-1]].tolist()]
-        places[bounds[:-1]] = np.arange(len(words), len(words) + len(firsts))
-        words += firsts
-        fresh = [w for w in words if w not in self.known]
-        if len(self.known) + len(fresh) > KEPT_WORDS:
-            self.known = {w: self.known[w] for w in words if w in self.known}
-        # A word that is empty or has white space at an end may belong with a space beside it.
-        alone = [w for w in fresh if (bare := w.removeprefix(" ")) and not bare[0].isspace() and not bare[-1].isspace()]
-        firsts, others = [w for w in alone if w[0] == " "], [w for w in alone if w[0] != " "]
-        self.known.update(zip(firsts, self._encode([w[1:] for w in firsts])))
-        self.known.update(zip(others, self._encode_apart(others)))
-        out = join_words([*map(self.known.get, words)], places, bounds)
-        whole = [i for i, ids in enumerate(out) if ids is None]
-        for i, ids in zip(whole, self._encode(texts.take(pa.array(whole, pa.int64())).to_pylist())):
+        nothing, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
+        firsts = pc.binary_join_element_wise(nothing, coded.dictionary.take(pa.array(places[bounds[:-1]])), space).dictionary_encode()
+        places[bounds[:-1]] = len(coded.dictionary) + firsts.indices.to_numpy().astype(np.int64)
+        words = pa.concat_arrays([coded.dictionary, firsts.dictionary])
+        at = self._look_up(words)
+        found = self.ids.take(pa.array(at[places]))
+        _, ends, data = found.buffers()
+        data = data.to_pybytes() if data else b""
+        ends = np.frombuffer(ends, np.int64)[bounds].tolist()
+        lacking = np.logical_or.reduceat(found.is_null().to_numpy(zero_copy_only=False), bounds[:-1]) if len(texts) else np.zeros(0, bool)
+        out = [data[a:b] for a, b in zip(ends, ends[1:])]
+        whole = np.flatnonzero(lacking)
+        for i, ids in zip(whole.tolist(), self._encode(texts.take(pa.array(whole)).to_pylist())):
             out[i] = ids
         return out
 
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The place of each word among the kept ones, after those not met before are added."""
+        at = pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(at < 0)
+        if len(self.words) + len(new) > KEPT_WORDS:
+            used = np.unique(at[at >= 0])
+            self.words, self.ids = self.words.take(pa.array(used)), self.ids.take(pa.array(used))
+            at = np.where(at < 0, -1, np.searchsorted(used, at))
+        fresh = words.take(pa.array(new))
+        # A word that is empty or has white space at an end may belong with a space beside it.
+        odd, first = (m.to_numpy(zero_copy_only=False) for m in (pc.match_substring_regex(fresh, _LOOSE), pc.starts_with(fresh, " ")))
+        kinds = [np.flatnonzero(kind) for kind in (~odd & ~first, ~odd & first, odd)]
+        apart, firsts, loose = (fresh.take(pa.array(kind)) for kind in kinds)
+        at[new[np.concatenate(kinds)]] = np.arange(len(self.words), len(self.words) + len(fresh))
+        self.words = pa.concat_arrays([self.words, apart, firsts, loose])
+        self.ids = pa.concat_arrays([self.ids, self._encode_apart(apart), pa.array(self._encode([w[1:] for w in firsts.to_pylist()]), pa.large_binary()),
+                                     pa.nulls(len(loose), pa.large_binary())])
+        return at
+
 
 _tokenizers: dict[str, WordTokenizer] = {}
 
