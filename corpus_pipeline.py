@@ -38,9 +38,9 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token ids; ``text`` is what they decode to."""
+    """Add the token ids, in place of a column of that name; ``text`` is what they decode to."""
     found = sentencepieces.encode_and_decode(docs, sentencepieces.read_model())
-    kept = [F.col("found.decoded").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
+    kept = [F.col("found.decoded").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "token_ids"]
     return found.select(*kept, "found.token_ids")
 
 
