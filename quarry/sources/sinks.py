@@ -18,7 +18,7 @@ import hashlib
 import time
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,21 +74,20 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, keep_
     """
     spark, path = df.sparkSession, path.rstrip("/")
     kept_by = partition_by if keep_other_partitions else None
-    seen = Observation()
-    rows = df.observe(seen, *_fingerprint(df.schema))
     if partition_by:
         # Rebalance: adaptive execution sizes the write tasks per partition
         # value, splitting a large day and merging small ones, so each
         # partition folder gets a few right-sized files.
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+        writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by)
     else:
-        writer = rows.write
+        writer = df.write
     new = f"{path}/_writing-{uuid.uuid4().hex}"
     writer.parquet(new)
-    name = _name((seen.get["rows"], seen.get["sum"], seen.get["mixed"]))
+    written = spark.read.schema(df.schema).parquet(new)
+    name = _name(written.agg(*_fingerprint(df.schema)).first())
 
     if kept_by:
-        parts = spark.read.schema(df.schema).parquet(new).select(partition_by).distinct()
+        parts = written.select(partition_by).distinct()
         now = read_written(spark, path, df.schema, kept_by).join(parts, partition_by, "left_semi")
         same, name = _name(now.agg(*_fingerprint(df.schema)).first()) == name, "part"
     else:
