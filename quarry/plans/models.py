@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.session import materialize
 
 from quarry.functions.timecols import utc_date
+from quarry.operators.recommend import recommend_unseen
 from quarry.plans.inputs import current_bookings, line_revenue, load, shop_lines, valid_feed
 
 # The outcome and what reveals it (reservation_status, status_date, updated_at) are no features.
@@ -96,10 +97,7 @@ def post_recommendations(spark: SparkSession, data_dir: str, k: int = 10, like_w
                          seed: int = 11) -> DataFrame:
     """Top-k unseen posts per user from implicit-feedback ALS.
 
-    A user's seen posts are removed from the ranked list.  The first pass asks
-    the model for k + 32 posts per user; users who still lack k unseen posts
-    while unseen posts remain are asked again, for four times as many, until
-    every user has k unseen posts or all of them.
+    Every user gets k unseen posts, or all that are left if those are fewer.
     """
     rows = valid_feed(load(spark, data_dir, "feed_actions"))
     posts = load(spark, data_dir, "posts").select("post_id").where(F.col("post_id").isNotNull()).distinct()
@@ -114,34 +112,8 @@ def post_recommendations(spark: SparkSession, data_dir: str, k: int = 10, like_w
     als = ALS(userCol="user_id", itemCol="post_id", ratingCol="strength", implicitPrefs=True, rank=16, maxIter=10,
               regParam=0.05, alpha=1.0, seed=seed, coldStartStrategy="drop", nonnegative=True)
     model = als.fit(inter)
-    n_items = model.itemFactors.count()
-    seen = inter.select("user_id", "post_id")
-    seen_n = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen"))
-    pending = model.userFactors.select(F.col("id").alias("user_id"))
-    found = []
-    want = k + 32
-    while True:
-        asked = min(want, n_items)
-        recs = (model.recommendForUserSubset(pending, asked)
-                .select("user_id", F.explode("recommendations").alias("r"))
-                .select("user_id", F.col("r.post_id").alias("post_id"), F.col("r.rating").alias("score"))
-                .join(seen, ["user_id", "post_id"], "left_anti"))
-        w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("post_id").asc())
-        top = materialize(recs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
-        got = top.groupBy("user_id").agg(F.count(F.lit(1)).alias("_got"))
-        status = pending.join(seen_n, "user_id", "left").join(got, "user_id", "left").select(
-            "user_id", (F.coalesce("_got", F.lit(0)) >= F.least(F.lit(k), F.lit(n_items) - F.coalesce("_seen", F.lit(0))))
-            .alias("_done"))
-        done = status.where("_done").select("user_id")
-        found.append(top.join(done, "user_id", "left_semi"))
-        if asked >= n_items:
-            break
-        pending = materialize(status.where(~F.col("_done")).select("user_id"))
-        if pending.isEmpty():
-            break
-        want *= 4
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    out = out.select(F.col("user_id").alias("user_id_no"), F.col("post_id").alias("post_id_no"), F.col("rank").cast("int"), "score")
+    users = materialize(model.userFactors.select(F.col("id").alias("user"), "features"))
+    items = materialize(model.itemFactors.select(F.col("id").alias("item"), "features"))
+    out = recommend_unseen(users, items, inter.select(F.col("user_id").alias("user"), F.col("post_id").alias("item")), k).select(
+        F.col("user").alias("user_id_no"), F.col("item").alias("post_id_no"), "rank", "score")
     return out.join(user_ids, "user_id_no").join(post_ids, "post_id_no").select("user_id", "rank", "post_id", F.col("score").cast("double"))
