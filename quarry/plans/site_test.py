@@ -297,16 +297,17 @@ def site_funnel(spark: SparkSession, data_dir: str, steps=FUNNEL, hours: int = H
     """Users reaching each step in order: a step is reached at the earliest
     event of its type strictly after the previous step, within the window."""
     units = clean_exposures(spark, data_dir)
-    ev = _window_events(units, load(spark, data_dir, "site_events"), hours).select("user_id", "ts", "event_type")
-    reached = units.select("user_id", "variant")
-    prev = None
+    events = load(spark, data_dir, "site_events").where(F.col("event_type").isin(*steps))
+    ev = _window_events(units, events, hours).select("user_id", "ts", "event_type")
+    # One pass over each user's events in order; a range frame ends with all events of the same instant.
+    so_far = Window.partitionBy("user_id").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     for i, step in enumerate(steps, start=1):
-        cand = ev.where(F.col("event_type") == step)
-        if prev is not None:
-            cand = cand.join(prev, "user_id").where(F.col("ts") > F.col("_prev_ts"))
-        at = cand.groupBy("user_id").agg(F.min("ts").alias(f"t{i}"))
-        reached = reached.join(at, "user_id", "left")
-        prev = at.select("user_id", F.col(f"t{i}").alias("_prev_ts"))
+        counts_now = F.col("event_type") == step
+        if i > 1:
+            counts_now &= F.col("ts") > F.col(f"t{i - 1}")
+        ev = ev.withColumn(f"t{i}", F.min(F.when(counts_now, F.col("ts"))).over(so_far))
+    times = [f"t{i}" for i in range(1, len(steps) + 1)]
+    reached = units.select("user_id", "variant").join(ev.groupBy("user_id").agg(*(F.min(t).alias(t) for t in times)), "user_id", "left")
     counts = reached.groupBy("variant").agg(
         F.count(F.lit(1)).alias("s0"), *[F.count(f"t{i}").alias(f"s{i}") for i in range(1, len(steps) + 1)])
     names = ["exposed", *steps]
