@@ -1,48 +1,29 @@
 """Sessionisation that does not put a heavy user into one task.
 
-Rows are cut into (user, UTC hour) chunks, so the ordered window that finds
-gaps never holds more than one user-hour, however active the user is.  Two
-small per-user-chunk tables carry what crosses a chunk edge: the previous
-chunk's last instant (does the chunk open a new session?) and the start of
-the session still open at the chunk's end.
+Time is cut into slots as long as the gap.  Rows of a user in one slot always
+share a session, so each slot is first summed to one row, and only those are
+put in order: however active a user is, they are few.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
-def session_starts(rows: DataFrame, user: str = "user_id", ts: str = "ts",
-                   gap_seconds: int = 1800, chunk_seconds: int = 3600) -> DataFrame:
-    """Add ``session_start`` (a timestamp) to every row.
+def sessions(rows: DataFrame, counts: dict[str, Column], user: str = "user_id", ts: str = "ts", gap_seconds: int = 1800) -> DataFrame:
+    """(user, session_start, session_end, counts): ``counts`` names sums over the rows of a session.
 
     A new session starts when the gap to the user's previous row is strictly
     longer than ``gap_seconds``; rows at the same instant share a session.
     """
     gap = gap_seconds * 1_000_000
-    r = rows.withColumn("_us", F.unix_micros(F.col(ts))).withColumn("_chunk", F.floor(F.col("_us") / F.lit(chunk_seconds * 1_000_000)))
-    w_chunk = Window.partitionBy(user, "_chunk").orderBy("_us")
-
-    chunks = r.groupBy(user, "_chunk").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))
-    w_user = Window.partitionBy(user).orderBy("_chunk")
-    chunks = chunks.withColumn("_prev_last", F.lag("_last").over(w_user)).select(
-        user, "_chunk",
-        (F.col("_prev_last").isNull() | ((F.col("_first") - F.col("_prev_last")) > gap)).alias("_opens"))
-
-    flagged = (r.join(chunks, [user, "_chunk"])
-               .withColumn("_prev", F.lag("_us").over(w_chunk))
-               .withColumn("_new", F.when(F.col("_prev").isNull(), F.col("_opens"))
-                           .otherwise((F.col("_us") - F.col("_prev")) > gap))
-               .withColumn("_start_in", F.max(F.when(F.col("_new"), F.col("_us")))
-                           .over(w_chunk.rowsBetween(Window.unboundedPreceding, 0))))
-
-    carry = flagged.groupBy(user, "_chunk").agg(F.max(F.when(F.col("_new"), F.col("_us"))).alias("_open_at_end"))
-    carry = carry.withColumn(
-        "_carried", F.last("_open_at_end", ignorenulls=True).over(w_user.rowsBetween(Window.unboundedPreceding, -1))
-    ).select(user, "_chunk", "_carried")
-
-    out = flagged.join(carry, [user, "_chunk"]).withColumn(
-        "session_start", F.timestamp_micros(F.coalesce(F.col("_start_in"), F.col("_carried"))))
-    return out.drop("_us", "_chunk", "_opens", "_prev", "_new", "_start_in", "_carried")
+    us = F.unix_micros(ts)
+    slots = rows.where(F.col(user).isNotNull() & F.col(ts).isNotNull()).groupBy(user, (us - F.pmod(us, F.lit(gap))).alias("_slot")).agg(
+        F.min(us).alias("_first"), F.max(us).alias("_last"), *(F.sum(c).alias(name) for name, c in counts.items()))
+    order = Window.partitionBy(user).orderBy("_slot")
+    before = F.lag("_last").over(order)
+    opened = slots.withColumn("_opens", F.when(before.isNull() | (F.col("_first") - before > gap), F.col("_first")))
+    return (opened.withColumn("_start", F.max("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(user, "_start").agg(F.max("_last").alias("_end"), *(F.sum(name).alias(name) for name in counts))
+            .select(user, F.timestamp_micros("_start").alias("session_start"), F.timestamp_micros("_end").alias("session_end"), *counts))

@@ -11,7 +11,7 @@ from quarry.functions.stats import safe_div
 from quarry.functions.text import norm, or_unknown
 from quarry.functions.timecols import seconds_between, utc_date, week_start
 from quarry.operators.breaks import segments
-from quarry.operators.sessions import session_starts
+from quarry.operators.sessions import sessions
 from quarry.operators.summaries import top_k
 from quarry.plans.inputs import app_user_dim, load, valid_feed
 from quarry.session import materialize
@@ -71,10 +71,8 @@ def feed_metric_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Sessions of feed activity split by gaps strictly longer than 30 minutes."""
     rows = valid_feed(load(spark, data_dir, "feed_actions")).select("user_id", "ts", "action")
-    tagged = session_starts(rows, "user_id", "ts", gap_seconds)
-    return (tagged.groupBy("user_id", "session_start")
-            .agg(F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("actions"),
-                 F.count_if(_is("view")).alias("views"), F.count_if(_is("like")).alias("likes"))
+    counts = {"actions": F.lit(1), "views": _is("view").cast("int"), "likes": _is("like").cast("int")}
+    return (sessions(rows, counts, gap_seconds=gap_seconds)
             .withColumn("duration_seconds", seconds_between("session_end", "session_start"))
             .select("user_id", "session_start", "session_end", "actions", "views", "likes",
                     "duration_seconds"))
