@@ -1,6 +1,8 @@
 """Live sessions over hand-made arriving files."""
 
-from quarry.streaming.sessions import current_sessions, feed_sessions, merge_sessions
+import pandas as pd
+
+from quarry.streaming.sessions import SessionKeeper, current_sessions, feed_sessions, merge_sessions
 from tests.test_streaming import feed_row, land_file
 
 
@@ -27,3 +29,38 @@ def test_a_late_row_joins_two_sessions_and_old_state_goes(spark, scratch_dir):
     assert later == [*joined, (3, "03-20T10:00", 1, 0, 0)]
     assert run(4, [feed_row(1, "view", "2026-03-20 11:00:00", "2026-03-20 11:00:00")]) == sorted([*later, (1, "03-20T11:00", 1, 0, 0)])
     assert current_sessions(spark, f"{scratch_dir}/none").collect() == []
+
+
+class OneValue:
+    """Stands in for the state of a group and counts how often it is used."""
+
+    def __init__(self):
+        self.value, self.calls = None, 0
+
+    def getValueState(self, name, schema):
+        return self
+
+    def get(self):
+        self.calls += 1
+        return self.value
+
+    def update(self, value):
+        self.calls += 1
+        self.value = value
+
+    def listTimers(self):
+        return []
+
+    def registerTimer(self, at):
+        self.timer = at
+
+
+def test_state_is_used_once_for_many_users():
+    keeper, state = SessionKeeper(gap=10, lateness=100), OneValue()
+    keeper.init(state)
+    rows = pd.DataFrame([(u, 5 * i, 5 * i, 10 * u + i, i == 0) for u in range(300) for i in range(2)],
+                        columns=["user_id", "ts_us", "received_us", "row", "is_view"])
+    changed = pd.concat(keeper.handleInputRows((0,), iter([rows]), None))
+    assert sorted(changed.itertuples(index=False, name=None)) == [(u, 0, 5, 2, 1, 1) for u in range(300)]
+    assert state.calls == 2
+    assert list(keeper.handleInputRows((0,), iter([rows]), None)) == []
