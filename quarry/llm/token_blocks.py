@@ -50,7 +50,7 @@ END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 KEPT_WORDS = 600_000
 """Most words whose ids a Python worker keeps; beyond that it keeps those of the texts at hand."""
-WORDS_AT_ONCE = 200
+WORDS_AT_ONCE = 50
 """New words that are tokenized as one text; the tokenizer takes longer for a word of a longer text."""
 TEXT_BYTES = 2 << 20
 """Texts are tokenized in groups of about this many bytes, so that a word is looked up once for many uses."""
@@ -82,7 +82,7 @@ class _Model:
 
     def __init__(self, lanes: int):
         # Per context the id that came last, times four, plus how often it has held, up to _SURE.
-        self.after_pair, self.after_one = np.zeros(1 << _PAIR_BITS, np.int64), np.zeros(1 << 16, np.int64)
+        self.after_pair, self.after_one = np.zeros(1 << _PAIR_BITS, np.int32), np.zeros(1 << 16, np.int32)
         self.last = self.second = np.zeros(lanes, np.int64)
         self.counts = np.ones((_SURE + 1, _SURE + 1, _OUTCOMES), np.int64)
         self.recent: list[np.ndarray] = []
@@ -110,15 +110,16 @@ class _Model:
     def predict(self) -> None:
         """Look up the order-2 and order-1 ids, and the context's first cell in the tables of shares."""
         self.slot = ((self.second << 16 | self.last) * 0x1E3779B1 >> 24) & (1 << _PAIR_BITS) - 1
-        by_pair, by_one = self.after_pair.take(self.slot), self.after_one.take(self.last)
-        self.trust = by_pair & _SURE, by_one & _SURE
+        self.known = by_pair, by_one = self.after_pair.take(self.slot), self.after_one.take(self.last)
         self.guessed = by_pair >> 2, by_one >> 2
-        self.context = self.trust[0] * (_SURE + 1) + self.trust[1]
+        self.context = (by_pair & _SURE) * (_SURE + 1) + (by_one & _SURE)
 
     def learn(self, ids: np.ndarray, cell: np.ndarray) -> bool:
         """Take in what came; True if the shares have changed."""
-        for memory, slot, trust, guessed in zip((self.after_pair, self.after_one), (self.slot, self.last), self.trust, self.guessed):
-            memory[slot] = ids * 4 + np.minimum(trust + 1, _SURE) * (guessed == ids)
+        new = (ids << 2).astype(np.int32)
+        surest = new | _SURE
+        for memory, slot, known in zip((self.after_pair, self.after_one), (self.slot, self.last), self.known):
+            memory[slot] = np.where(known | _SURE == surest, np.minimum(known + 1, surest), new)
         self.last, self.second = ids, self.last
         self.recent.append(cell)
         if len(self.recent) < _REFRESH:
@@ -137,7 +138,9 @@ def encode_lanes(ids: np.ndarray) -> list[np.ndarray]:
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, _WHOLE)
     for now in np.ascontiguousarray(ids.T):
         model.predict()
-        outcome = np.where(model.guessed[0] == now, 0, np.where(model.guessed[1] == now, 1, _RANGE.take(now)))
+        outcome = _RANGE.take(now)
+        for right in (1, 0):
+            np.putmask(outcome, model.guessed[right] == now, right)
         cell = model.context * _OUTCOMES + outcome
         unit = span >> _CHANCE
         low += unit * model.below.take(cell)
@@ -300,7 +303,11 @@ class WordTokenizer:
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """The place of each word among the kept ones, after those not met before are added."""
-        at = pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.int64)
+        # The kept words are looked up among those at hand, as a hash table of these is far smaller.
+        found = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        kept = np.flatnonzero(found >= 0)
+        at = np.full(len(words), -1)
+        at[found[kept]] = kept
         new = np.flatnonzero(at < 0)
         if len(self.words) + len(new) > KEPT_WORDS:
             used = np.unique(at[at >= 0])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
+from quarry.llm import token_blocks
 from quarry.llm.token_blocks import BLOCK, TOKENIZER_FILE, WordTokenizer, pack, read_tokens, stored_tokens, unpack, write_tokens
 from tests.conftest import data_root
 from tests.llm.rows import documents
@@ -48,6 +49,23 @@ def test_words_can_be_encoded_apart(tokenizer_file):
         assert np.frombuffer(ids, "<u2").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_words_are_found_again_after_others_were_dropped(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(token_blocks, "KEPT_WORDS", 12)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        ours = WordTokenizer(file.read())
+    library = Tokenizer.from_file(tokenizer_file)
+    rng = random.Random(4)
+    for _ in range(50):
+        texts = [" ".join(rng.choices(["one", "two", "three", "vier", "fünf", "seis,", "", "sept.", "eight", "\n"], k=rng.randrange(9))) for _ in range(3)]
+        assert [np.frombuffer(ids, "<u2").tolist() for ids in ours.encode(pa.array(texts))] == [
+            library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_the_memory_of_a_model_is_small_enough_for_a_cache():
+    model = token_blocks._Model(1)
+    assert model.after_pair.nbytes + model.after_one.nbytes < 3 << 19
+
+
 def test_special_tokens_in_texts_keep_their_ids(tokenizer_file):
     with open(tokenizer_file, encoding="utf-8") as file:
         content = file.read()
